@@ -51,8 +51,8 @@ class PanelSpec:
     load_time: str = "load_date"
     start: int = START_YEAR
     end: int = END_YEAR
-    code_length: int = 10
-    name_length: int = 100
+    code_length: int = 20
+    name_length: int = 200
     extra: dict = field(default_factory=dict, compare=False, hash=False)
 
     @property
