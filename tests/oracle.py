@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -48,6 +49,8 @@ def _close(a, b, rel=1e-9, abs_=1e-9) -> bool:
             return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
         except (TypeError, ValueError):
             return False
+    if isinstance(a, (dt.date, pd.Timestamp)) and isinstance(b, (dt.date, pd.Timestamp)):
+        return pd.Timestamp(a) == pd.Timestamp(b)
     if isinstance(a, (np.integer, int)) and isinstance(b, (np.integer, int)):
         return int(a) == int(b)
     return a == b
