@@ -190,6 +190,9 @@ def name_variants(obs: DataFrame, economies: DataFrame) -> DataFrame:
     (code, stored name) pair.
     """
     from panelkit.functions.text import classify_name_variant
+    from panelkit.session import ship_package
+
+    ship_package(obs.sparkSession)
 
     o = distinct_rows(obs, "obs_id").withColumn("country_code", norm_code("country_code"))
     eco = economies.select(F.col("code").alias("country_code"), F.col("name").alias("catalog_name"))

@@ -55,3 +55,25 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the shared checkpoint folder, for one job run."""
     root = checkpoint_root(spark)
     return os.path.join(root.rstrip("/"), "panelkit", f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (for the few Python-side steps).
+
+    The package is zipped once per application into the shared checkpoint folder and added
+    with addPyFile, as spark-submit --py-files would do.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    import shutil
+
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    base = scratch_dir(spark, "pyfiles")
+    os.makedirs(base, exist_ok=True)
+    archive = shutil.make_archive(os.path.join(base, "panelkit"), "zip", os.path.dirname(pkg), "panelkit")
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)

@@ -79,9 +79,12 @@ class ReplayTransport:
     connection error."""
 
     def __call__(self, request: dict, page: int, attempt: int, timeout: float) -> Reply:
-        for r in request.get("replay") or []:
+        captured = request.get("replay")
+        for r in (captured if captured is not None else []):
             if r["attempt"] == attempt and r["page"] == page:
-                return Reply(r["http_status"], r["body"], r["error"], int(r["elapsed_ms"] or 0))
+                status = r["http_status"]
+                status = None if status is None or status != status else int(status)
+                return Reply(status, r["body"], r["error"], int(r["elapsed_ms"] or 0))
         return Reply(None, None, "connection reset by peer", 0)
 
 
@@ -106,6 +109,25 @@ def _parses(body: str | None) -> bool:
         return False
 
 
+def _has_bad_record(body: str) -> bool:
+    """A record without a `value` key or whose `date` is not a four-digit year voids the page,
+    and the fetcher retries it like any failed call."""
+    try:
+        doc = json.loads(body)
+        records = doc[1] if isinstance(doc, list) and len(doc) > 1 else None
+    except ValueError:
+        return False
+    if not isinstance(records, list):
+        return False
+    for r in records:
+        if not isinstance(r, dict) or "value" not in r:
+            return True
+        d = r.get("date")
+        if not (isinstance(d, (str, int)) and str(d).isdigit() and len(str(d)) == 4):
+            return True
+    return False
+
+
 def _fetch_one(request: dict, transport, attempts: int, timeout: float, pause: float,
                backoff: dict) -> list[dict]:
     rows = []
@@ -121,7 +143,7 @@ def _fetch_one(request: dict, transport, attempts: int, timeout: float, pause: f
             if rep.status is None:
                 failed = "timeout" if rep.error == "timeout" else "error"
                 break
-            if rep.status != 200 or not _parses(rep.body):
+            if rep.status != 200 or not _parses(rep.body) or _has_bad_record(rep.body):
                 failed = "error"
                 break
             if not _more_pages(rep.body, page):
@@ -130,7 +152,7 @@ def _fetch_one(request: dict, transport, attempts: int, timeout: float, pause: f
         if failed is None:
             break
         if attempt < attempts:
-            time.sleep(backoff.get(failed, 1.0))
+            time.sleep(backoff.get(failed, 0.0))
     if pause:
         time.sleep(pause)
     return rows
@@ -141,11 +163,14 @@ def fetch_responses(requests: DataFrame, transport=None, attempts: int = 3, time
                     backoff: dict | None = None) -> DataFrame:
     """Fetch every request of `requests` (with a `request_id` column) in parallel tasks.
 
-    Three attempts in total by default; a non-200 status, a timeout, a connection error or a
-    body that is not JSON fails the attempt and is retried after a wait (2 s after a timeout,
+    Three attempts in total by default; a non-200 status, a timeout, a connection error, a
+    body that is not JSON or a bad record fails the attempt and is retried after a wait (2 s after a timeout,
     1 s otherwise); pages are requested until the last one. Store the result before using it:
     every action on the returned DataFrame fetches again.
     """
+    from panelkit.session import ship_package
+
+    ship_package(requests.sparkSession)
     transport = transport or HttpTransport()
     backoff = backoff if backoff is not None else {"timeout": 2.0, "error": 1.0}
     if partitions:
