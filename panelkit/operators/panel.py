@@ -54,10 +54,14 @@ def reporting_view(panel: DataFrame, layout: Sequence[tuple[str, float, int]],
                    spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Name, period and the view measures, each divided and rounded; NULL shows as 0.
 
-    `layout` lists (column, divisor, decimals) in view field order.
+    `layout` lists (column, divisor, decimals) in view field order. A catalog row without a
+    divisor divides by 1; one without a number of decimals is not rounded.
     """
-    cols = [F.round(F.coalesce(F.col(m), F.lit(0.0)) / F.lit(float(d)), int(k)).alias(m)
-            for m, d, k in layout]
+    def scaled(m, d, k):
+        v = F.coalesce(F.col(m), F.lit(0.0)) / F.lit(float(d) if d is not None else 1.0)
+        return (F.round(v, int(k)) if k is not None else v).alias(m)
+
+    cols = [scaled(m, d, k) for m, d, k in layout]
     return panel.select(spec.entity_name, spec.period, *cols)
 
 

@@ -27,7 +27,7 @@ SELECT f.code AS country_code, e.name AS country_name, f.year,
   max(value) FILTER (WHERE column_name = 'debt_pct_gdp') AS debt_pct_gdp,
   max(value) FILTER (WHERE column_name = 'govt_expenditure_pct_gdp') AS govt_expenditure_pct_gdp,
   max(value) FILTER (WHERE column_name = 'fdi_inflows_usd') AS fdi_inflows_usd,
-  coalesce(max(value) FILTER (WHERE column_name = 'co2_per_capita'), 0.0) AS co2_per_capita,
+  max(value) FILTER (WHERE column_name = 'co2_per_capita') AS co2_per_capita,
   max(value) FILTER (WHERE column_name = 'literacy_rate') AS literacy_rate,
   max(value) FILTER (WHERE column_name = 'internet_users_pct') AS internet_users_pct,
   max(value) FILTER (WHERE column_name = 'health_expenditure_pct_gdp') AS health_expenditure_pct_gdp
