@@ -5,7 +5,8 @@ single task. Here ties are first collapsed to one row per distinct value with it
 partially aggregated shuffle), the distinct values are cut into value buckets at approximate
 quantiles, and each bucket's rows are counted. A row's position is then the total count of
 the buckets below it plus a window inside its own bucket. Equal values always land in the
-same bucket, so the result is exact.
+same bucket and are one row there, so a hot value cannot overload a bucket, and the result
+is exact.
 """
 
 from __future__ import annotations
@@ -14,21 +15,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-BUCKETS = 64
+BUCKETS = 32
+# Sketch accuracy for the bucket bounds; it only balances buckets, results stay exact.
+BOUNDS_ACCURACY = 1000
 
 
 def _bounds_expr(key: str, buckets: int):
     probs = [i / buckets for i in range(1, buckets)]
-    return F.percentile_approx(key, probs, 10000)
+    return F.percentile_approx(key, probs, BOUNDS_ACCURACY)
 
 
-def rows_before(tally: DataFrame, by: Sequence[str], key: str, weight: str,
-                buckets: int = BUCKETS) -> DataFrame:
-    """Add `_before`: the total `weight` of rows of the same `by` group with a smaller `key`.
-
-    `tally` must hold one row per distinct (by, key) with NULL-free keys.
-    """
-    by = list(by)
+def _bucketed(tally: DataFrame, by: list[str], key: str, buckets: int) -> DataFrame:
+    """Add `_bucket`, the number of bucket bounds of the row's group below its key."""
     if by:
         bounds = tally.groupBy(*by).agg(_bounds_expr(key, buckets).alias("_bounds"))
         t = tally.join(bounds, by)
@@ -38,50 +36,94 @@ def rows_before(tally: DataFrame, by: Sequence[str], key: str, weight: str,
         cuts = [v for v in (row.b or []) if v is not None] if row else []
         arr = F.array(*[F.lit(v) for v in cuts]) if cuts else F.array().cast("array<double>")
         t = tally.withColumn("_bounds", arr)
-    t = t.withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < F.col(key)))).drop("_bounds")
+    return t.withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < F.col(key)))).drop("_bounds")
+
+
+def _bucket_offsets(t: DataFrame, by: list[str], weight: str) -> DataFrame:
+    """Per (group, bucket): `_offset` (weight of lower buckets), `_bw` and `_total`.
+
+    At most `buckets` rows per group, so the windows here are small.
+    """
     per = t.groupBy(*by, "_bucket").agg(F.sum(weight).alias("_bw"))
     below = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    per = per.withColumn("_offset", F.coalesce(F.sum("_bw").over(below), F.lit(0))).drop("_bw")
+    return per.withColumns({"_offset": F.coalesce(F.sum("_bw").over(below), F.lit(0)),
+                            "_total": F.sum("_bw").over(Window.partitionBy(*by))})
+
+
+def rows_before(tally: DataFrame, by: Sequence[str], key: str, weight: str,
+                buckets: int = BUCKETS) -> DataFrame:
+    """Add `_before` (total weight of smaller keys in the group) and `_total` (the group's weight).
+
+    `tally` must hold one row per distinct (by, key) with NULL-free keys.
+    """
+    by = list(by)
+    t = _bucketed(tally, by, key, buckets)
+    per = _bucket_offsets(t, by, weight)
     inside = Window.partitionBy(*by, "_bucket").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
     t = t.withColumn("_local", F.coalesce(F.sum(weight).over(inside), F.lit(0)))
-    return (t.join(per, [*by, "_bucket"])
+    return (t.join(per.drop("_bw"), [*by, "_bucket"])
              .withColumn("_before", F.col("_local") + F.col("_offset"))
              .drop("_local", "_offset", "_bucket"))
 
 
+def competition_ranks(df: DataFrame, value: str, by: Sequence[str] = (), desc: str | None = "rank",
+                      asc: str | None = None, buckets: int = BUCKETS) -> DataFrame:
+    """Add SQL rank() in descending order (`desc`) and/or ascending order (`asc`) of `value`.
+
+    Both come from one pass: with `before` rows smaller, `n` equal and `total` in the group, the
+    ascending rank is before + 1 and the descending rank is total − before − n + 1. Rows with a
+    NULL value must be removed first.
+    """
+    by = list(by)
+    tally = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
+    counted = rows_before(tally, by, value, "_n", buckets)
+    cols = [*by, value]
+    if desc:
+        cols.append((F.col("_total") - F.col("_before") - F.col("_n") + 1).cast("int").alias(desc))
+    if asc:
+        cols.append((F.col("_before") + 1).cast("int").alias(asc))
+    return df.join(counted.select(*cols), [*by, value])
+
+
 def competition_rank(df: DataFrame, value: str, by: Sequence[str] = (), ascending: bool = False,
                      name: str = "rank", buckets: int = BUCKETS) -> DataFrame:
     """Add `name`: 1 plus the number of rows of the same `by` group with a strictly better value.
 
     Ties share a rank, as SQL rank() does. Rows with a NULL value must be removed first.
     """
-    by = list(by)
-    key = F.col(value) if ascending else -F.col(value)
-    keyed = df.withColumn("_key", key)
-    tally = keyed.groupBy(*by, "_key").agg(F.count(F.lit(1)).alias("_n"))
-    ranks = rows_before(tally, by, "_key", "_n", buckets).select(
-        *by, "_key", (F.col("_before") + 1).cast("int").alias(name))
-    return keyed.join(ranks, [*by, "_key"]).drop("_key")
+    if ascending:
+        return competition_ranks(df, value, by, desc=None, asc=name, buckets=buckets)
+    return competition_ranks(df, value, by, desc=name, asc=None, buckets=buckets)
 
 
 def exact_median(df: DataFrame, value: str, by: Sequence[str], name: str = "median",
                  buckets: int = BUCKETS) -> DataFrame:
     """Median of `value` per `by` group; for an even count the mean of the two middle values.
 
-    Returns one row per group with at least one non-NULL value.
+    Only the one or two buckets holding the middle ranks of each group are windowed. Returns one
+    row per group with at least one non-NULL value.
     """
     by = list(by)
     if not by:
         raise ValueError("exact_median needs at least one grouping column")
-    vals = df.where(F.col(value).isNotNull())
-    tally = vals.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
-    totals = tally.groupBy(*by).agg(F.sum("_n").alias("_total"))
-    t = rows_before(tally, by, value, "_n", buckets).join(totals, by)
+    tally = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
+    t = _bucketed(tally, by, value, buckets)
+    per = _bucket_offsets(t, by, "_n")
     lo = F.floor((F.col("_total") + 1) / 2)
     hi = F.floor(F.col("_total") / 2) + 1
-    hit_lo = (F.col("_before") < lo) & (lo <= F.col("_before") + F.col("_n"))
-    hit_hi = (F.col("_before") < hi) & (hi <= F.col("_before") + F.col("_n"))
-    return (t.where(hit_lo | hit_hi)
-             .groupBy(*by)
-             .agg(((F.max(F.when(hit_lo, F.col(value))) + F.max(F.when(hit_hi, F.col(value)))) / 2)
+
+    def holds(r):
+        return (F.col("_offset") < r) & (r <= F.col("_offset") + F.col("_bw"))
+
+    targets = per.where(holds(lo) | holds(hi)).select(*by, "_bucket", "_offset",
+                                                      lo.alias("_lo"), hi.alias("_hi"))
+    inside = Window.partitionBy(*by, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    c = t.join(targets, [*by, "_bucket"]).withColumn(
+        "_before", F.col("_offset") + F.coalesce(F.sum("_n").over(inside), F.lit(0)))
+
+    def hit(r):
+        return (F.col("_before") < F.col(r)) & (F.col(r) <= F.col("_before") + F.col("_n"))
+
+    return (c.where(hit("_lo") | hit("_hi")).groupBy(*by)
+             .agg(((F.max(F.when(hit("_lo"), F.col(value))) + F.max(F.when(hit("_hi"), F.col(value)))) / 2)
                   .alias(name)))

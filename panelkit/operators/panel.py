@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window, functions as F
 
 from panelkit.functions.columns import measure_value, present
-from panelkit.functions.order_stats import competition_rank, exact_median
+from panelkit.functions.order_stats import competition_rank, competition_ranks, exact_median
 from panelkit.spec import DEFAULT_SPEC, PanelSpec
 
 
@@ -172,8 +172,8 @@ def growth_ranking(vals: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame
     """Mean rate per entity, ranked from fastest and from slowest over all entities."""
     agg = vals.groupBy(spec.entity).agg(F.count(F.lit(1)).cast("int").alias("years"),
                                         F.avg("value").alias("mean_rate"))
-    r = competition_rank(agg, "mean_rate", ascending=False, name="rank_fastest")
-    return competition_rank(r, "mean_rate", ascending=True, name="rank_slowest")
+    return competition_ranks(agg, "mean_rate", desc="rank_fastest", asc="rank_slowest").select(
+        spec.entity, "years", "mean_rate", "rank_fastest", "rank_slowest")
 
 
 def cumulative_ranking(vals: DataFrame, k: int, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
