@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, functions as F
 
+from panelkit.functions.bounds import broadcast_if_small
 from panelkit.functions.columns import is_number, norm_code
 from panelkit.spec import DEFAULT_SPEC, PanelSpec
 
@@ -25,9 +26,9 @@ def distinct_rows(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
 
 
 def indicator_codes(indicators: DataFrame, wide_only: bool = False) -> DataFrame:
-    """The catalog's codes with their column names (broadcast: the catalog is fixed and small)."""
+    """The catalog's codes with their column names, broadcast when the catalog is small."""
     ind = indicators.where(F.col("wide_position").isNotNull()) if wide_only else indicators
-    return F.broadcast(ind.select("indicator_code", "column_name", "wide_position"))
+    return broadcast_if_small(ind.select("indicator_code", "column_name", "wide_position"))
 
 
 def usable(obs: DataFrame, indicators: DataFrame, spec: PanelSpec = DEFAULT_SPEC,
@@ -104,7 +105,7 @@ def select_scope(obs: DataFrame, entities: DataFrame, indicators: DataFrame,
     """
     o = obs.where(F.col("year").between(start, end)).withColumn("country_code", norm_code("country_code"))
     o = o.join(entities.select(F.col("code").alias("country_code")).distinct(), "country_code", "left_semi")
-    o = o.join(F.broadcast(indicators.select("indicator_code").distinct()), "indicator_code", "left_semi")
+    o = o.join(broadcast_if_small(indicators.select("indicator_code").distinct()), "indicator_code", "left_semi")
     return distinct_rows(o, "obs_id").select(
         "obs_id", "run_id", "country_code", "country_name", "indicator_code", "indicator_name",
         "year", "value", "fetched_at", "loaded_at")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from panelkit.functions.bounds import broadcast_if_small
 from panelkit.functions.columns import norm_code
 from panelkit.spec import DEFAULT_SPEC, PanelSpec
 
@@ -25,7 +26,7 @@ def deciding_revisions(revisions: DataFrame, indicators: DataFrame | None = None
     if indicators is not None:
         ind = indicators.where(F.col("wide_position").isNotNull()) if wide_only else indicators
         r = (r.where(F.col("year").between(spec.start, spec.end))
-              .join(F.broadcast(ind.select("indicator_code")), "indicator_code", "left_semi"))
+              .join(broadcast_if_small(ind.select("indicator_code")), "indicator_code", "left_semi"))
     order = F.struct("valid_from", "revision_id")
     best = F.max_by(F.struct("value", "action", "valid_from", "revision_id"), order)
     d = r.groupBy(*CELL).agg(best.alias("_r"))

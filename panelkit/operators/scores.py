@@ -45,6 +45,7 @@ def composite_score(panel: DataFrame, weights: Mapping[str, tuple[str, float]],
     for m, (direction, w) in weights.items():
         sign = F.when(F.col("measure") == m, F.lit(1.0 if direction == "higher" else -1.0)).otherwise(sign)
         wt = F.when(F.col("measure") == m, F.lit(float(w))).otherwise(wt)
+    # stats has one row per measure of `weights`, so its size is bounded by the mapping.
     z = means.join(F.broadcast(stats), "measure").where(F.col("sd") > 0).withColumn(
         "z", sign * (F.col("mean") - F.col("mu")) / F.col("sd")).withColumn("w", wt)
     agg = z.groupBy(spec.entity).agg(

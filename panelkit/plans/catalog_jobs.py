@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from panelkit.functions.bounds import small_rows
 from panelkit.functions.columns import norm_code
 from panelkit.operators import hierarchy as hi
 from panelkit.operators import observations as ob
@@ -33,8 +34,8 @@ def request_grid(spark: SparkSession, sf_dir: str, kind: str = "country", start:
                  url_template: str = api.URL_TEMPLATE) -> DataFrame:
     """One API request per country and wide indicator, with its years and URL."""
     t = Tables(spark, sf_dir)
-    codes = [r.indicator_code for r in t.indicators.where(F.col("wide_position").isNotNull())
-             .orderBy("wide_position").select("indicator_code").collect()]
+    wide = t.indicators.where(F.col("wide_position").isNotNull()).select("indicator_code", "wide_position")
+    codes = [r.indicator_code for r in sorted(small_rows(wide, "indicator catalog"), key=lambda r: r.wide_position)]
     return api.request_grid(t.economies.where(F.col("kind") == kind), codes, start, end, url_template)
 
 

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from panelkit.functions.bounds import small_rows
 from panelkit.operators import panel as pn
 from panelkit.sources.tables import Tables
 from panelkit.spec import DEFAULT_SPEC
@@ -43,10 +44,10 @@ def _values(spark, sf_dir, measure, start=None, end=None) -> DataFrame:
 def view_layout(indicators: DataFrame) -> list[tuple[str, float, int]]:
     """(column, divisor, decimals) of the view's measures in field order, from the catalog.
 
-    The catalog is fixed and small, so collecting its view rows is bounded.
+    The catalog is a small dimension table; its size is checked before it is read.
     """
-    rows = (indicators.where(F.col("view_position").isNotNull())
-            .select("column_name", "view_position", "view_divisor", "view_decimals").collect())
+    rows = small_rows(indicators.where(F.col("view_position").isNotNull())
+                      .select("column_name", "view_position", "view_divisor", "view_decimals"), "indicator catalog")
     return [(r.column_name, r.view_divisor, r.view_decimals) for r in sorted(rows, key=lambda r: r.view_position)]
 
 

@@ -93,10 +93,12 @@ DEFAULT_SPEC = PanelSpec()
 def spec_from_catalog(indicators: DataFrame, base: PanelSpec = DEFAULT_SPEC) -> PanelSpec:
     """Derive the measure order from an indicator catalog's wide_position and view_position.
 
-    The catalog is a fixed, small dimension table (tens of rows), so collecting its
-    positioned rows to the driver is bounded.
+    The catalog is a small dimension table; its size is checked before its rows are read on
+    the driver.
     """
-    rows = indicators.select("column_name", "wide_position", "view_position").collect()
+    from panelkit.functions.bounds import small_rows
+
+    rows = small_rows(indicators.select("column_name", "wide_position", "view_position"), "indicator catalog")
     wide = tuple(r.column_name for r in sorted((r for r in rows if r.wide_position is not None),
                                                 key=lambda r: r.wide_position))
     view = tuple(r.column_name for r in sorted((r for r in rows if r.view_position is not None),

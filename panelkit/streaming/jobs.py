@@ -16,6 +16,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+from panelkit.functions.bounds import broadcast_if_small, small_rows
 from panelkit.functions.columns import is_number, norm_code
 from panelkit.sources import responses as rs
 from panelkit.spec import DEFAULT_SPEC, PanelSpec
@@ -95,7 +96,7 @@ def first_values(spark: SparkSession, feed: DataFrame, indicators: DataFrame, wo
     date as rows land; a late row fetched earlier replaces the kept value."""
     u = feed.withColumn("country_code", norm_code("country_code")).where(
         (F.col("country_code") != "") & F.col("year").between(spec.start, spec.end) & is_number("value"))
-    u = u.join(F.broadcast(indicators.select("indicator_code")), "indicator_code", "left_semi")
+    u = u.join(broadcast_if_small(indicators.select("indicator_code")), "indicator_code", "left_semi")
     agg = u.groupBy(*CELL).agg(F.min_by(F.struct("value", "obs_id"), F.struct("fetched_at", "obs_id")).alias("_v"))
     schema = T.StructType([T.StructField("country_code", T.StringType()), T.StructField("indicator_code", T.StringType()),
                            T.StructField("year", T.IntegerType()), T.StructField("value", T.DoubleType()),
@@ -151,10 +152,11 @@ def revisions_to_panel(spark: SparkSession, feed: DataFrame, base: DataFrame, in
     as load_date. Untouched rows stay as they are.
     """
     ind = indicators.where(F.col("wide_position").isNotNull()).select("indicator_code", "column_name", "wide_position")
-    pairs = [(r.indicator_code, r.column_name) for r in sorted(ind.collect(), key=lambda r: r.wide_position)]
+    pairs = [(r.indicator_code, r.column_name)
+             for r in sorted(small_rows(ind, "indicator catalog"), key=lambda r: r.wide_position)]
     keys = [spec.entity, spec.period]
     f = feed.where(F.col("year").between(spec.start, spec.end)).join(
-        F.broadcast(ind.select("indicator_code")), "indicator_code", "left_semi")
+        broadcast_if_small(ind.select("indicator_code")), "indicator_code", "left_semi")
     order = F.struct("valid_from", "revision_id")
     decided = [F.max_by(F.struct(((F.col("action") == "upsert") & F.col("value").isNotNull()).alias("sets"),
                                  F.col("value").alias("value")),
@@ -166,8 +168,10 @@ def revisions_to_panel(spark: SparkSession, feed: DataFrame, base: DataFrame, in
 
     def batch(df: DataFrame, batch_id: int) -> None:
         now = dt.datetime.now(dt.timezone.utc)
+        df = df.persist()
         touched = df.select(*keys)
-        old = base.join(F.broadcast(touched), keys, "left_semi")
+        # A small batch picks its base rows by broadcast; a large one by a shuffle join.
+        old = base.join(broadcast_if_small(touched), keys, "left_semi")
         j = df.join(old, keys, "left").join(names, spec.entity, "left")
         exists = F.col(spec.entity_name).isNotNull() | F.col(spec.load_time).isNotNull()
         any_set = F.lit(False)
@@ -182,6 +186,7 @@ def revisions_to_panel(spark: SparkSession, feed: DataFrame, base: DataFrame, in
             *keys[:1], F.coalesce(F.col(spec.entity_name), F.col("_catalog_name")).alias(spec.entity_name),
             keys[1], *cols, F.lit(now).cast("timestamp").alias(spec.load_time))
         log.write(rows.select(*schema.fieldNames()), batch_id, touched=touched)
+        df.unpersist()
 
     run_available(agg, batch, os.path.join(work, "checkpoint"))
     kept = base.join(log.touched_keys().select(*keys), keys, "left_anti").select(*schema.fieldNames())
