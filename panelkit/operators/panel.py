@@ -157,12 +157,13 @@ def period_change(vals: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
 def share_of_total(vals: DataFrame, spec: PanelSpec = DEFAULT_SPEC, group: str = "bloc") -> DataFrame:
     """Each member's share of its group's total per period, and its rank inside the group.
 
-    A group-period holds only that group's members, so this window is bounded by group size.
+    A group may hold a large share of all economies, so neither the total nor the rank is a
+    window over the group: the totals are a map-side combined aggregation joined back, and
+    the ranks come from the bucketed exact ranking.
     """
-    w = Window.partitionBy(group, spec.period)
-    total = F.sum("value").over(w)
-    ranked = vals.withColumn("bloc_total", total).withColumn(
-        "rank", F.rank().over(w.orderBy(F.col("value").desc())).cast("int"))
+    totals = vals.groupBy(group, spec.period).agg(F.sum("value").alias("bloc_total"))
+    ranked = competition_rank(vals, "value", by=[group, spec.period], name="rank").join(
+        totals, [group, spec.period])
     return ranked.select(group, spec.period, spec.entity, "value", "bloc_total",
                          F.when(F.col("bloc_total") != 0, F.col("value") / F.col("bloc_total") * 100)
                          .alias("share_pct"), "rank")
