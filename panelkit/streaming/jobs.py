@@ -168,7 +168,6 @@ def revisions_to_panel(spark: SparkSession, feed: DataFrame, base: DataFrame, in
 
     def batch(df: DataFrame, batch_id: int) -> None:
         now = dt.datetime.now(dt.timezone.utc)
-        df = df.persist()
         touched = df.select(*keys)
         # A small batch picks its base rows by broadcast; a large one by a shuffle join.
         old = base.join(broadcast_if_small(touched), keys, "left_semi")
@@ -186,7 +185,6 @@ def revisions_to_panel(spark: SparkSession, feed: DataFrame, base: DataFrame, in
             *keys[:1], F.coalesce(F.col(spec.entity_name), F.col("_catalog_name")).alias(spec.entity_name),
             keys[1], *cols, F.lit(now).cast("timestamp").alias(spec.load_time))
         log.write(rows.select(*schema.fieldNames()), batch_id, touched=touched)
-        df.unpersist()
 
     run_available(agg, batch, os.path.join(work, "checkpoint"))
     kept = base.join(log.touched_keys().select(*keys), keys, "left_anti").select(*schema.fieldNames())
