@@ -20,7 +20,7 @@ from panelkit.functions.bounds import broadcast_if_small, small_rows
 from panelkit.functions.columns import is_number, norm_code
 from panelkit.sources import responses as rs
 from panelkit.spec import DEFAULT_SPEC, PanelSpec
-from panelkit.streaming.upsert_log import UpsertLog, run_available
+from panelkit.streaming.upsert_log import UpsertLog, run_available, staged
 
 CELL = ["country_code", "indicator_code", "year"]
 
@@ -130,12 +130,13 @@ def land_responses(spark: SparkSession, feed: DataFrame, indicators: DataFrame,
     statuses = UpsertLog(spark, os.path.join(work, "status"), ["request_id"], status_schema)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        attempts = df.select(F.explode("_rows").alias("r")).select("r.*")
-        outcomes = rs.request_outcomes(attempts)
-        statuses.write(outcomes.select("request_id", "status", "attempts", "records"), batch_id,
-                       touched=df.select("request_id"))
-        rec = rs.label_records(rs.good_records(attempts), indicators, economies).where(F.col("value").isNotNull())
-        records.write(rec.select(*[f.name for f in long_schema.fields]), batch_id, touched=df.select("request_id"))
+        with staged(spark, df, os.path.join(work, "staged"), batch_id) as df:
+            attempts = df.select(F.explode("_rows").alias("r")).select("r.*")
+            outcomes = rs.request_outcomes(attempts)
+            statuses.write(outcomes.select("request_id", "status", "attempts", "records"), batch_id,
+                           touched=df.select("request_id"))
+            rec = rs.label_records(rs.good_records(attempts), indicators, economies).where(F.col("value").isNotNull())
+            records.write(rec.select(*[f.name for f in long_schema.fields]), batch_id, touched=df.select("request_id"))
 
     run_available(state, batch, os.path.join(work, "checkpoint"))
     return records.read().select(*rs.LONG_COLUMNS)
@@ -167,6 +168,10 @@ def revisions_to_panel(spark: SparkSession, feed: DataFrame, base: DataFrame, in
     names = economies.select(F.col("code").alias(spec.entity), F.col("name").alias("_catalog_name"))
 
     def batch(df: DataFrame, batch_id: int) -> None:
+        with staged(spark, df, os.path.join(work, "staged"), batch_id) as df:
+            _panel_batch(df, batch_id)
+
+    def _panel_batch(df: DataFrame, batch_id: int) -> None:
         now = dt.datetime.now(dt.timezone.utc)
         touched = df.select(*keys)
         # A small batch picks its base rows by broadcast; a large one by a shuffle join.

@@ -10,7 +10,8 @@ table format beyond Parquet.
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
@@ -60,3 +61,20 @@ def run_available(stream: DataFrame, process, checkpoint: str, output_mode: str
     if name:
         w = w.queryName(name)
     w.trigger(availableNow=True).start().awaitTermination()
+
+
+@contextmanager
+def staged(spark: SparkSession, df: DataFrame, folder: str, batch_id: int) -> Iterator[DataFrame]:
+    """The micro-batch written once under `folder` and read back.
+
+    A batch function that uses its input several times would otherwise run the stateful plan
+    (source read and state-store update) once per use. The staged copy is replaced when a
+    batch is replayed and deleted once the batch's writes are done.
+    """
+    path = os.path.join(folder, f"batch_id={batch_id}")
+    df.write.mode("overwrite").parquet(path)
+    try:
+        yield spark.read.parquet(path)
+    finally:
+        jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+        jpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jpath, True)
