@@ -169,6 +169,31 @@ def share_of_total(vals: DataFrame, spec: PanelSpec = DEFAULT_SPEC, group: str =
                          .alias("share_pct"), "rank")
 
 
+def growth_contribution(vals: DataFrame, start: int, end: int, spec: PanelSpec = DEFAULT_SPEC,
+                        group: str = "bloc") -> DataFrame:
+    """Each member's part in its group's change of a measure from period `start` to `end`.
+
+    Members count when they have a value in both periods. The group's change and growth are
+    taken over those members, so a group's contributions add up to 100. Members are ranked
+    inside the group by their change, largest first. Both steps are aggregations, so a large
+    group is combined map-side instead of gathered into one task.
+    """
+    e, y = spec.entity, spec.period
+    ends = vals.where(F.col(y).isin(start, end)).groupBy(group, e).agg(
+        F.max(F.when(F.col(y) == start, F.col("value"))).alias("start_value"),
+        F.max(F.when(F.col(y) == end, F.col("value"))).alias("end_value"))
+    both = ends.where(F.col("start_value").isNotNull() & F.col("end_value").isNotNull()).withColumn(
+        "change", F.col("end_value") - F.col("start_value"))
+    totals = both.groupBy(group).agg(F.sum("change").alias("bloc_change"),
+                                     F.sum("start_value").alias("_start"), F.sum("end_value").alias("_end"))
+    ranked = competition_rank(both, "change", by=[group], name="rank").join(totals, group)
+    return ranked.select(
+        group, e, "start_value", "end_value", "change", "bloc_change",
+        F.when(F.col("_start") > 0, (F.col("_end") / F.col("_start") - 1) * 100).alias("bloc_growth_pct"),
+        F.when(F.col("bloc_change") != 0, F.col("change") / F.col("bloc_change") * 100).alias("contribution_pct"),
+        "rank")
+
+
 def growth_ranking(vals: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Mean rate per entity, ranked from fastest and from slowest over all entities."""
     agg = vals.groupBy(spec.entity).agg(F.count(F.lit(1)).cast("int").alias("years"),

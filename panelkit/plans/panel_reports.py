@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from panelkit.functions.bounds import small_rows
+from panelkit.functions.columns import present
 from panelkit.operators import panel as pn
 from panelkit.sources.tables import Tables
 from panelkit.spec import DEFAULT_SPEC
@@ -99,6 +100,15 @@ def share_of_total(spark: SparkSession, sf_dir: str, measure: str = "gdp_usd") -
     return pn.share_of_total(vals, SPEC)
 
 
+def growth_contribution(spark: SparkSession, sf_dir: str, measure: str = "gdp_usd",
+                        start: int = SPEC.start, end: int = SPEC.end) -> DataFrame:
+    """Each bloc member's part in the bloc's change of a measure between two years, with the
+    bloc's overall growth: which members drove the bloc's expansion."""
+    b = _bloc_panel(spark, sf_dir)
+    vals = b.where(present(measure, SPEC)).select(SPEC.entity, SPEC.period, "bloc", F.col(measure).alias("value"))
+    return pn.growth_contribution(vals, start, end, SPEC)
+
+
 def growth_ranking(spark: SparkSession, sf_dir: str, rate: str = "gdp_growth_pct",
                    start: int = 2000, end: int = 2024) -> DataFrame:
     """Economies ranked by mean growth rate over a year range."""

@@ -174,3 +174,21 @@ def test_restore_missing_turns_signed_zero_to_null(spark):
     p = _panel(spark, [("XAA", 2000, {"debt_pct_gdp": -0.0, "gdp_usd": 0.0})]).withColumn("load_date", F.lit(T0))
     r = pn.restore_missing(p, ["debt_pct_gdp"]).collect()[0]
     assert r.debt_pct_gdp is None and r.gdp_usd == 0.0 and not math.isnan(r.gdp_usd)
+
+
+def test_growth_contribution_needs_both_ends_and_shares_ties(spark):
+    vals = spark.createDataFrame([
+        ("B1", "XAA", 2000, 10.0), ("B1", "XAA", 2024, 30.0),   # change 20
+        ("B1", "XBB", 2000, 5.0), ("B1", "XBB", 2024, 25.0),    # change 20, tied with XAA
+        ("B1", "XCC", 2000, 50.0), ("B1", "XCC", 2024, 40.0),   # change -10
+        ("B1", "XDD", 2024, 99.0),                               # no start value: left out
+        ("B2", "XEE", 2000, 7.0), ("B2", "XEE", 2024, 7.0),     # the bloc does not change
+    ], "bloc string, country_code string, year int, value double")
+    out = {r.country_code: r for r in pn.growth_contribution(vals, 2000, 2024).collect()}
+    assert set(out) == {"XAA", "XBB", "XCC", "XEE"}
+    assert out["XAA"].bloc_change == 30.0
+    assert out["XAA"].contribution_pct == pytest.approx(200 / 3)
+    assert out["XCC"].contribution_pct == pytest.approx(-100 / 3)
+    assert out["XAA"].bloc_growth_pct == pytest.approx((95 / 65 - 1) * 100)
+    assert (out["XAA"].rank, out["XBB"].rank, out["XCC"].rank) == (1, 1, 3)
+    assert out["XEE"].contribution_pct is None and out["XEE"].bloc_growth_pct == 0.0
