@@ -55,3 +55,38 @@ def test_batch_and_stream_agree(spark):
     batch = rv.deciding_revisions(feed, normalise=False).where("sets").select("country_code", "value")
     stream = _run(spark, lambda f, work: jobs.revisions_current(spark, f, work)).select("country_code", "value")
     assert batch.exceptAll(stream).count() == 0 and stream.exceptAll(batch).count() == 0
+
+
+def test_compacted_upsert_log_reads_like_the_full_log(spark):
+    from pyspark.sql import types as T
+
+    from panelkit.streaming.upsert_log import UpsertLog
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    batches = [
+        [("a", 1), ("b", 1)],
+        [("a", 2)],
+        [("c", 3)],
+        [("b", 4), ("d", 4)],
+        [("a", 5)],
+        [("e", 6)],
+    ]
+    work = scratch_dir(spark, "upsert_log_test")
+    plain = UpsertLog(spark, os.path.join(work, "plain"), ["k"], schema, compact_every=0)
+    packed = UpsertLog(spark, os.path.join(work, "packed"), ["k"], schema, compact_every=2)
+    for log in (plain, packed):
+        for i, rows in enumerate(batches):
+            df = spark.createDataFrame(rows, schema)
+            # Batch 3 also touches key "c" and removes its row.
+            touched = spark.createDataFrame([(k,) for k, _ in rows] + ([("c",)] if i == 3 else []), "k string")
+            log.write(df, i, touched=touched)
+        # A replay of the last batch, after a failure, with a different result.
+        log.write(spark.createDataFrame([("e", 7)], schema), len(batches) - 1)
+    assert plain.snapshot_id() is None
+    assert packed.snapshot_id() == 3
+
+    def rows(log):
+        return sorted((r.k, r.v) for r in log.read().collect())
+
+    assert rows(plain) == rows(packed) == [("a", 5), ("b", 4), ("d", 4), ("e", 7)]
+    assert sorted(r.k for r in packed.touched_keys().collect()) == ["a", "b", "c", "d", "e"]
