@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -63,17 +64,13 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (for the few Python-side steps).
 
-    The package is zipped once per application into the shared checkpoint folder and added
-    with addPyFile, as spark-submit --py-files would do.
+    The package is zipped once per application in a temporary folder of the driver and added
+    with addPyFile, which copies it to every executor, as spark-submit --py-files would do.
     """
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
-    import shutil
-
     pkg = os.path.dirname(os.path.abspath(__file__))
-    base = scratch_dir(spark, "pyfiles")
-    os.makedirs(base, exist_ok=True)
-    archive = shutil.make_archive(os.path.join(base, "panelkit"), "zip", os.path.dirname(pkg), "panelkit")
-    spark.sparkContext.addPyFile(archive)
+    base = os.path.join(tempfile.mkdtemp(prefix="panelkit-pyfiles-"), "panelkit")
+    spark.sparkContext.addPyFile(shutil.make_archive(base, "zip", os.path.dirname(pkg), "panelkit"))
     _SHIPPED.add(app)
