@@ -1,15 +1,15 @@
 """Near duplicates: an exact Jaccard join of word shingles with adaptive multi-match prefixes.
 
 Two sets that overlap enough share at least m elements among the first n - t + m of each, in any common
-order (n: size, t: least overlap). First the order is that of the hashes. An exchange of these prefixes
-finds the elements that occur in two sets or more, and how often; a set with fewer than m of them has no
-partner. Of the rest, the m - 1 most frequent elements can be skipped. Each document estimates from the
-frequencies what its candidates cost for a short and for a long prefix (small or large m), and searches
-by the cheaper one; all documents are indexed for both.
-
-Candidates are verified on whole sets. To avoid all pairs of a large group, each document is first linked
-to the one document that leads most of its elements' groups. Then only pairs whose documents are not yet
-connected remain to be compared, so no connection is lost.
+order (n: size, t: least overlap). First every document shows a short prefix, in the order of the hashes.
+An exchange of these finds the elements that occur in several sets. A set with fewer than m of them has no
+partner and costs nothing more. Only documents with likely candidates lengthen their prefix, to the whole
+set, and must then match in t elements. Now their elements' frequencies are known: the t - 1 most frequent
+ones can be skipped, and what is left leads to candidates.
+
+Candidates are verified on whole sets. To avoid all pairs of a large group, each document is first compared
+with the one that leads most of its elements' groups, again as long as this finds many links. Then only pairs
+whose documents are not yet connected remain to be compared, so no connection is lost.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ WORDS = 5
 SIMILAR_PERCENT = 75
 _BUCKET_ELEMENTS = 1_000_000
 _LEAST_BUCKETS = 48
+_WORTHWHILE = 10  # one in so many comparisons with leaders must find a link for another round of them
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -38,21 +39,9 @@ def _least_overlap(n):
     return -(-n * SIMILAR_PERCENT // 100)
 
 
-def _matches(n: int) -> tuple[int, int]:
-    """The small and the large number of matches by which a set of size n may search."""
-    large = 1 << max(0, (n // 10).bit_length() - 1)
-    return max(1, large // 8), large
-
-
-def _indexed(n: int) -> list[int]:
-    """The numbers of matches by which a partner of a set of size n may search."""
-    smallest, largest = _least_overlap(n), n * 100 // SIMILAR_PERCENT
-    found, m = set(), smallest
-    while True:
-        found.update(_matches(m))
-        if m >= largest:
-            return sorted(found)
-        m = min(largest, 2 * m)
+def _matches(n):
+    """Matches that a set of size n asks for while its prefix is short."""
+    return n // 8 + 1
 
 
 def _column(a: np.ndarray) -> bytes:
@@ -87,66 +76,69 @@ def _node(s: np.ndarray) -> int:
     return int(mixed(np.array([h + np.uint64(len(s))]))[0].astype(np.int64))
 
 
-_PREFIXES = pa.schema([("bucket", pa.int32()), ("nodes", pa.binary()), ("sizes", pa.binary()), ("counts", pa.binary()),
-                       ("elements", pa.binary()), ("needs", pa.binary())])
-_PREFIX_DDL = "bucket int, nodes binary, sizes binary, counts binary, elements binary, needs binary"
-_SHARED_DDL = "bucket int, nodes binary, sizes binary, elements binary, needs binary, seen binary"
-_POSTING_DDL = "element long, node long, size long, searches boolean"
+_PREFIXES = pa.schema([("bucket", pa.int32()), *[(n, pa.binary()) for n in ("nodes", "sizes", "counts", "elements")]])
+_PREFIX_DDL = "bucket int, nodes binary, sizes binary, counts binary, elements binary"
+_SHARED_DDL = "bucket int, nodes binary, sizes binary, elements binary, seen binary"
+_POSTING_DDL = "element long, node long, size long"
 
 
-def _prefixes(docs: DataFrame, buckets: int) -> DataFrame:
-    """The prefixes of all sets, packed by ranges of elements: a row for each batch and bucket.
+def _packed(nodes: list[int], sizes: list[int], elements: list[np.ndarray], buckets: int) -> pa.RecordBatch:
+    """The elements of several sets, packed by ranges of elements: one row per bucket."""
+    e = np.concatenate(elements)
+    of = np.repeat(np.arange(len(nodes)), [len(x) for x in elements])
+    bucket = ((e >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+    order = np.lexsort((of, bucket))
+    cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+    node_ids, node_sizes = np.array(nodes, np.int64), np.array(sizes, np.int64)
+    rows: dict[str, list] = {f.name: [] for f in _PREFIXES}
+    for k in range(buckets):
+        part = order[cuts[k]:cuts[k + 1]]
+        if len(part):
+            who, counts = np.unique(of[part], return_counts=True)
+            for name, value in zip(rows, (k, *map(_column, (node_ids[who], node_sizes[who], counts.astype(np.int32), e[part])))):
+                rows[name].append(value)
+    return _batches(rows, _PREFIXES)
 
-    `needs` is the least number of matches for which an element belongs to its set's prefix.
-    """
+
+def _prefixes(docs: DataFrame, buckets: int) -> DataFrame:
+    """The short prefixes of all sets."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            seen, nodes, sizes, elements, needs = set(), [], [], [], []
+            seen: dict[int, tuple[int, np.ndarray]] = {}
             for t in b.column(0).to_pylist():
                 s = shingle_set(t, WORDS)
-                n = len(s)
-                if not n or (node := _node(s)) in seen:
-                    continue
-                seen.add(node)
-                free = n - _least_overlap(n)
-                own = s[:free + _indexed(n)[-1]]
-                nodes.append(node)
-                sizes.append(n)
-                elements.append(own)
-                needs.append(np.maximum(1, np.arange(len(own)) - free + 1).astype(np.int32))
-            if not nodes:
-                continue
-            e, need = np.concatenate(elements), np.concatenate(needs)
-            of = np.repeat(np.arange(len(nodes)), [len(x) for x in elements])
-            bucket = ((e >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-            order = np.lexsort((of, bucket))
-            cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            node_ids, node_sizes = np.array(nodes, np.int64), np.array(sizes, np.int64)
-            rows: dict[str, list] = {f.name: [] for f in _PREFIXES}
-            for k in range(buckets):
-                part = order[cuts[k]:cuts[k + 1]]
-                if len(part):
-                    who, counts = np.unique(of[part], return_counts=True)
-                    for name, value in zip(rows, (k, _column(node_ids[who]), _column(node_sizes[who]), _column(counts.astype(np.int32)),
-                                                  _column(e[part]), _column(need[part]))):
-                        rows[name].append(value)
-            yield _batches(rows, _PREFIXES)
+                if len(s):
+                    seen[_node(s)] = len(s), s[:len(s) - _least_overlap(len(s)) + _matches(len(s))].copy()
+            if seen:
+                yield _packed(list(seen), [n for n, _ in seen.values()], [e for _, e in seen.values()], buckets)
 
     return docs.select(text_or_empty().alias("text")).mapInArrow(run, _PREFIX_DDL)
 
 
+def _whole_sets(sets: DataFrame, buckets: int) -> DataFrame:
+    """All elements of the stored sets."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for lo in range(0, b.num_rows, 4096):
+                part = b.slice(lo, 4096)
+                elements = [np.frombuffer(x.as_buffer(), np.uint64) for x in part.column(1)]
+                yield _packed(part.column(0).to_pylist(), [len(x) for x in elements], elements, buckets)
+
+    return sets.select("node", "elements").mapInArrow(run, _PREFIX_DDL)
+
+
 def _joined(table: pa.Table, name: str, kind) -> np.ndarray:
     return np.frombuffer(b"".join(table[name].to_pylist()), kind)
 
 
 def _shared_elements(buckets: int):
     """For one range of elements: those of two sets or more, with their number of sets, packed by ranges of nodes."""
-    schema = pa.schema([("bucket", pa.int32()), *[(n, pa.binary()) for n in ("nodes", "sizes", "elements", "needs", "seen")]])
+    schema = pa.schema([("bucket", pa.int32()), *[(n, pa.binary()) for n in ("nodes", "sizes", "elements", "seen")]])
 
     def run(table: pa.Table) -> pa.Table:
         counts = _joined(table, "counts", np.int32)
         node, size = np.repeat(_joined(table, "nodes", np.int64), counts), np.repeat(_joined(table, "sizes", np.int64), counts)
-        e, need = _joined(table, "elements", np.uint64), _joined(table, "needs", np.int32)
+        e = _joined(table, "elements", np.uint64)
         order = np.lexsort((node, e))
         e, node = e[order], node[order]
         new = np.ones(len(e), bool)  # equal sets of several batches count once
@@ -164,42 +156,39 @@ def _shared_elements(buckets: int):
         for k in range(buckets):
             p = by[cuts[k]:cuts[k + 1]]
             if len(p):
-                for name, value in zip(rows, (k, _column(node[p]), _column(size[order[p]]), _column(e[p]), _column(need[order[p]]), _column(often[p].astype(np.int64)))):
+                for name, value in zip(rows, (k, _column(node[p]), _column(size[order[p]]), _column(e[p]), _column(often[p].astype(np.int64)))):
                     rows[name].append(value)
         return pa.Table.from_batches([_batches(rows, schema)])
 
     return run
 
 
-def _postings(table: pa.Table) -> pa.Table:
-    """For one range of nodes: the elements under which each document is indexed or searches."""
+def _by_node(table: pa.Table) -> tuple[np.ndarray, ...]:
+    """Sets of one range of nodes: node, size, elements and frequencies in order, and where each set begins and ends.
+
+    A set's rarest elements come first.
+    """
     node, size = _joined(table, "nodes", np.int64), _joined(table, "sizes", np.int64)
-    e, need, seen = _joined(table, "elements", np.uint64), _joined(table, "needs", np.int32), _joined(table, "seen", np.int64)
-    order = np.lexsort((e, seen, node))  # a document's rarest elements first
-    node, size, e, need, seen = (x[order] for x in (node, size, e, need, seen))
-    starts = np.flatnonzero(np.concatenate([[True], node[1:] != node[:-1]])) if len(node) else np.array([], np.int64)
-    ends = np.append(starts[1:], len(node))
-    large = np.array([_matches(int(n))[1] for n in size[starts]], np.int64) if len(starts) else starts
-    out: tuple[list, list, list, list] = ([], [], [], [])
-    for i in np.flatnonzero(ends - starts >= large):
-        a, z, n = starts[i], ends[i], int(size[starts[i]])
-        chosen, cost = {}, {}
-        for m in _indexed(n):
-            own = a + np.flatnonzero(need[a:z] <= m)
-            if len(own) >= m:
-                chosen[m] = own[:len(own) - m + 1]
-                cost[m] = int(seen[chosen[m]].sum())
-        mine = _matches(n)
-        if any(m not in chosen for m in mine):  # too few shared elements for any partner
-            continue
-        best = min(mine, key=lambda m: (cost[m], m))
-        for m, p in chosen.items():
-            out[0].append(mixed(e[p] + np.uint64(m * int(_MIX) % 2**64)).astype(np.int64))
-            out[1].append(np.full(len(p), node[a]))
-            out[2].append(np.full(len(p), n))
-            out[3].append(np.full(len(p), m == best))
-    kinds = (np.int64, np.int64, np.int64, bool)
-    return pa.table([np.concatenate(x) if x else np.array([], k) for x, k in zip(out, kinds)], names=["element", "node", "size", "searches"])
+    e, seen = _joined(table, "elements", np.uint64), _joined(table, "seen", np.int64)
+    order = np.lexsort((e, seen, node))
+    node, size, e = node[order], size[order], e[order]
+    starts = np.flatnonzero(np.concatenate([[True], node[1:] != node[:-1]])) if len(node) else np.zeros(0, np.int64)
+    return node, size, e, starts, np.append(starts[1:], len(node))[:len(starts)]
+
+
+def _candidates(table: pa.Table) -> pa.Table:
+    """Sets whose short prefix shares enough elements for a partner, which may itself ask for fewer matches."""
+    node, size, _, starts, ends = _by_node(table)
+    enough = starts[ends - starts >= _matches(_least_overlap(size[starts]))]
+    return pa.table([node[enough]], names=["node"])
+
+
+def _postings(table: pa.Table) -> pa.Table:
+    """The elements that lead to a set's candidates: all shared ones but the t - 1 most frequent."""
+    node, size, e, starts, ends = _by_node(table)
+    used = np.maximum(0, ends - starts - _least_overlap(size[starts]) + 1)
+    at = np.repeat(starts - np.cumsum(used) + used, used) + np.arange(used.sum())
+    return pa.table([e[at].astype(np.int64), node[at], size[at]], names=["element", "node", "size"])
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -233,26 +222,46 @@ def _element_sets(docs: DataFrame, rows: DataFrame, nodes: DataFrame) -> DataFra
 
 def _links(docs: DataFrame, rows: DataFrame) -> DataFrame:
     """Links between nodes that connect all similar sets."""
-    total = rows.agg(F.sum("size")).first()[0] or 0
-    buckets = max(_LEAST_BUCKETS, math.ceil(0.4 * total / _BUCKET_ELEMENTS))
-    shared = _prefixes(docs, buckets).groupBy("bucket").applyInArrow(_shared_elements(buckets), _SHARED_DDL)
-    postings = store(shared.groupBy("bucket").applyInArrow(_postings, _POSTING_DDL), "postings")
-    sets = _element_sets(docs, rows, postings.select("node").distinct())
-
-    groups = postings.groupBy("element").agg(F.min("node").alias("lead"), F.max("node").alias("last")).where("lead < last")
-    led = postings.join(groups, "element").where("node > lead").groupBy("node", "lead").count()
-    best = led.groupBy("node").agg(F.max(F.struct("count", "lead")).alias("best"))
-    near = store(_verified(best.select(F.col("node").alias("a"), F.col("best.lead").alias("b")), sets), "near-pairs")
-
-    parts = connected_components(near)
-    p = postings.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    p = store(p, "open-postings")
-    open_groups = p.groupBy("element").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("element")
-    p = store(p.join(open_groups, "element"), "open-postings")
-    q = p.select("element", F.col("node").alias("b"), F.col("size").alias("other"), F.col("component").alias("c"), F.col("searches").alias("s"))
-    fits = (F.least("size", "other") * 100 >= F.greatest("size", "other") * SIMILAR_PERCENT) & (F.col("searches") | F.col("s"))
-    pairs = p.join(q, "element").where((F.col("component") < F.col("c")) & fits).select(F.col("node").alias("a"), "b").distinct()
-    return near.unionByName(store(_verified(pairs, sets), "near-pairs"))
+    def shared(packed: DataFrame, buckets: int) -> DataFrame:
+        return packed.groupBy("bucket").applyInArrow(_shared_elements(buckets), _SHARED_DDL).groupBy("bucket")
+
+    def enough(elements: float) -> int:
+        return max(_LEAST_BUCKETS, math.ceil(elements / _BUCKET_ELEMENTS))
+
+    buckets = enough(0.4 * (rows.agg(F.sum("size")).first()[0] or 0))
+    likely = store(shared(_prefixes(docs, buckets), buckets).applyInArrow(_candidates, "node long"), "likely-sets")
+    sets = _element_sets(docs, rows, likely)
+    buckets = enough((sets.agg(F.sum(F.octet_length("elements"))).first()[0] or 0) / 8)
+    open_ones = store(shared(_whole_sets(sets, buckets), buckets).applyInArrow(_postings, _POSTING_DDL), "postings")
+    open_ones = open_ones.withColumn("component", F.col("node"))
+
+    links = tried = None
+    while True:
+        groups = open_ones.groupBy("element").agg(F.min(F.struct("component", "node")).alias("lo"), F.max(F.struct("component", "node")).alias("hi"))
+        groups = groups.where("lo.component < hi.component")
+        open_ones = store(open_ones.join(groups, "element"), "postings")
+        lead = F.when(F.col("component") == F.col("lo.component"), F.col("hi.node")).otherwise(F.col("lo.node"))
+        led = open_ones.groupBy(F.col("node").alias("a"), lead.alias("b")).count()
+        if tried is not None:
+            led = led.join(tried, ["a", "b"], "left_anti")
+        best = store(led.groupBy("a").agg(F.max(F.struct("count", "b")).alias("best")).select("a", "best.b"), "leads")
+        found = store(_verified(best, sets), "links")
+        open_ones = open_ones.drop("lo", "hi")
+        n_found = found.count()
+        if not n_found:
+            break
+        links = found if links is None else links.unionByName(found)
+        tried = best if tried is None else tried.unionByName(best)
+        parts = connected_components(links)
+        open_ones = open_ones.drop("component").join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        if n_found * _WORTHWHILE < best.count():
+            break
+
+    other = open_ones.select("element", F.col("node").alias("b"), F.col("size").alias("other"), F.col("component").alias("apart"))
+    fits = F.least("size", "other") * 100 >= F.greatest("size", "other") * SIMILAR_PERCENT
+    pairs = open_ones.join(other, "element").where((F.col("component") < F.col("apart")) & fits).select(F.col("node").alias("a"), "b").distinct()
+    last = store(_verified(pairs, sets), "links")
+    return last if links is None else links.unionByName(last)
 
 
 def components(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
