@@ -8,7 +8,7 @@ set, and must then match in t elements. Now their elements' frequencies are know
 ones can be skipped, and what is left leads to candidates.
 
 Candidates are verified on whole sets. To avoid all pairs of a large group, each document is first compared
-with the one that leads most of its elements' groups, again as long as this finds many links. Then only pairs
+with the most central one of most of its elements' groups, again as long as this finds many links. Then only pairs
 whose documents are not yet connected remain to be compared, so no connection is lost.
 """
 
@@ -79,7 +79,7 @@ def _node(s: np.ndarray) -> int:
 _PREFIXES = pa.schema([("bucket", pa.int32()), *[(n, pa.binary()) for n in ("nodes", "sizes", "counts", "elements")]])
 _PREFIX_DDL = "bucket int, nodes binary, sizes binary, counts binary, elements binary"
 _SHARED_DDL = "bucket int, nodes binary, sizes binary, elements binary, seen binary"
-_POSTING_DDL = "element long, node long, size long"
+_POSTING_DDL = "element long, node long, size long, central long"
 
 
 def _packed(nodes: list[int], sizes: list[int], elements: list[np.ndarray], buckets: int) -> pa.RecordBatch:
@@ -184,11 +184,16 @@ def _candidates(table: pa.Table) -> pa.Table:
 
 
 def _postings(table: pa.Table) -> pa.Table:
-    """The elements that lead to a set's candidates: all shared ones but the t - 1 most frequent."""
+    """The elements that lead to a set's candidates: all shared ones but the t - 1 most frequent.
+
+    `central` grows with the part of a set that others share: the text that a group was copied from has no
+    changes of its own.
+    """
     node, size, e, starts, ends = _by_node(table)
     used = np.maximum(0, ends - starts - _least_overlap(size[starts]) + 1)
     at = np.repeat(starts - np.cumsum(used) + used, used) + np.arange(used.sum())
-    return pa.table([e[at].astype(np.int64), node[at], size[at]], names=["element", "node", "size"])
+    central = np.repeat((ends - starts) * 10_000 // size[starts], used)
+    return pa.table([e[at].astype(np.int64), node[at], size[at], central], names=["element", "node", "size", "central"])
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -237,16 +242,15 @@ def _links(docs: DataFrame, rows: DataFrame) -> DataFrame:
 
     links = tried = None
     while True:
-        groups = open_ones.groupBy("element").agg(F.min(F.struct("component", "node")).alias("lo"), F.max(F.struct("component", "node")).alias("hi"))
-        groups = groups.where("lo.component < hi.component")
-        open_ones = store(open_ones.join(groups, "element"), "postings")
-        lead = F.when(F.col("component") == F.col("lo.component"), F.col("hi.node")).otherwise(F.col("lo.node"))
-        led = open_ones.groupBy(F.col("node").alias("a"), lead.alias("b")).count()
+        groups = open_ones.groupBy("element").agg(F.min("component").alias("lo"), F.max("component").alias("hi"),
+                                                  F.max(F.struct("central", "node", "component")).alias("lead"))
+        open_ones = store(open_ones.join(groups.where("lo < hi").drop("lo", "hi"), "element"), "postings")
+        led = open_ones.where("component <> lead.component").groupBy(F.col("node").alias("a"), F.col("lead.node").alias("b")).count()
         if tried is not None:
             led = led.join(tried, ["a", "b"], "left_anti")
         best = store(led.groupBy("a").agg(F.max(F.struct("count", "b")).alias("best")).select("a", "best.b"), "leads")
         found = store(_verified(best, sets), "links")
-        open_ones = open_ones.drop("lo", "hi")
+        open_ones = open_ones.drop("lead")
         n_found = found.count()
         if not n_found:
             break
