@@ -98,7 +98,8 @@ def slots(sizes: DataFrame) -> DataFrame:
     s = s.withColumns({"offset": F.sum("n").over(every) - F.col("n"),
                        "all": F.sum("n").over(every.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))})
     s = s.where("n > 0").withColumn("first", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1, F.lit(_SLOTS_PER_CHUNK).cast("long"))))
-    s = s.repartition("no", "first").withColumn(
+    tasks = int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    s = s.repartition(tasks, "no", "first").withColumn(
         "k", F.explode(F.sequence("first", F.least(F.col("first") + _SLOTS_PER_CHUNK, F.col("n")) - 1)))
     at = F.col("k") % F.col("blocks")
     s = s.withColumns({"pass": F.floor(F.col("k") / F.col("blocks")), "at": at})
@@ -118,7 +119,8 @@ def taken_runs(sizes: DataFrame) -> DataFrame:
     begin = F.greatest(F.col("block") * BLOCK, F.col("start"))
     parts = parts.withColumns({"from": begin - F.col("start"), "in_block": begin - F.col("block") * BLOCK,
                                "words": F.least((F.col("block") + 1) * BLOCK, F.col("start") + F.col("size")) - begin})
-    runs = parts.join(slots(sizes), ["no", "block"])
+    # The plan sees the few rows that the slots are made from, and would broadcast them all.
+    runs = parts.join(slots(sizes).hint("merge"), ["no", "block"])
     words = F.least(F.col("words"), F.col("take") - F.col("in_block"))
     return runs.where(words > 0).select("doc_id", "_key", "row_no", "pass", "shard", "from", "size", words.alias("words"))
 
