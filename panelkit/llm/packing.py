@@ -11,10 +11,12 @@ parallel; the rows never meet in one task.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +48,7 @@ class WordEncoder:
         self.known: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [struct.pack(f"<{len(e.ids)}I", *e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian 32-bit numbers."""
@@ -62,6 +64,12 @@ class WordEncoder:
                 yield self._ids([t])[0]
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_file: str) -> WordEncoder:
+    """One encoder for all tasks of a Python worker, with the words that they have met."""
+    return WordEncoder(tokenizer_file)
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, sequence: int = SEQUENCE) -> DataFrame:
     """Each document's tokens and its end mark, cut into pieces of at most `sequence` tokens.
 
@@ -71,7 +79,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, sequence: int = SEQUENCE)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = WordEncoder(tokenizer_file)
+        from panelkit.llm.packing import _encoder  # the worker's own module, not a copy sent with the task
+
+        encoder = _encoder(tokenizer_file)
         seen: Counter[int] = Counter()
         part = TaskContext.get().partitionId()
         end = np.array([DOCUMENT_END], "<u4").tobytes()
