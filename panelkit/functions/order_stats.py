@@ -7,6 +7,10 @@ quantiles, and each bucket's rows are counted. A row's position is then the tota
 the buckets below it plus a window inside its own bucket. Equal values always land in the
 same bucket and are one row there, so a hot value cannot overload a bucket, and the result
 is exact.
+
+Sums of doubles and quantile sketches can differ between two evaluations, because rows arrive in
+another order. The values to be ranked and the bucket bounds are therefore stored once, and every
+later step reads the stored rows.
 """
 
 from __future__ import annotations
@@ -15,11 +19,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-BUCKETS = 32
+from panelkit.session import scratch_dir
+
+BUCKETS = 32  # at least; more for more distinct values
+VALUES_PER_BUCKET = 100_000
 # Sketch accuracy for the bucket bounds; it only balances buckets, results stay exact.
 BOUNDS_ACCURACY = 1000
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    path = scratch_dir(df.sparkSession, "ranked-values")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _bounds_expr(key: str, buckets: int):
     probs = [i / buckets for i in range(1, buckets)]
     return F.percentile_approx(key, probs, BOUNDS_ACCURACY)
@@ -27,8 +40,9 @@ def _bounds_expr(key: str, buckets: int):
 
 def _bucketed(tally: DataFrame, by: list[str], key: str, buckets: int) -> DataFrame:
     """Add `_bucket`, the number of bucket bounds of the row's group below its key."""
+    buckets = max(buckets, tally.count() // VALUES_PER_BUCKET)
     if by:
-        bounds = tally.groupBy(*by).agg(_bounds_expr(key, buckets).alias("_bounds"))
+        bounds = _stored(tally.groupBy(*by).agg(_bounds_expr(key, buckets).alias("_bounds")))
         t = tally.join(bounds, by)
     else:
         # One group: the bucket bounds are a short list, bounded by `buckets`.
@@ -75,6 +89,7 @@ def competition_ranks(df: DataFrame, value: str, by: Sequence[str] = (), desc: s
     NULL value must be removed first.
     """
     by = list(by)
+    df = _stored(df)
     tally = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
     counted = rows_before(tally, by, value, "_n", buckets)
     cols = [*by, value]
@@ -106,7 +121,7 @@ def exact_median(df: DataFrame, value: str, by: Sequence[str], name: str = "medi
     by = list(by)
     if not by:
         raise ValueError("exact_median needs at least one grouping column")
-    tally = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
+    tally = _stored(df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n")))
     t = _bucketed(tally, by, value, buckets)
     per = _bucket_offsets(t, by, "_n")
     lo = F.floor((F.col("_total") + 1) / 2)

@@ -15,7 +15,7 @@ from panelkit.session import checkpoint_root
 from panelkit.spec import DEFAULT_SPEC, PanelSpec
 
 
-def ancestor_closure(economies: DataFrame, max_depth: int = 1000) -> DataFrame:
+def ancestor_closure(economies: DataFrame) -> DataFrame:
     """(code, ancestor_code, depth) for every ancestor reached by following parent links.
 
     A chain ends at a NULL parent or at a parent that is not an economy (that code is still
@@ -27,7 +27,7 @@ def ancestor_closure(economies: DataFrame, max_depth: int = 1000) -> DataFrame:
                 .select("code", F.col("parent_code").alias("ancestor_code"), F.lit(1).alias("depth"),
                         F.array("code", "parent_code").alias("_path"))).checkpoint()
     levels = [frontier]
-    for _ in range(max_depth):
+    while True:  # ends, because no path repeats an economy
         step = (frontier.join(links, frontier.ancestor_code == links._via)
                 .where(F.col("_next").isNotNull() & ~F.array_contains("_path", F.col("_next")))
                 .select("code", F.col("_next").alias("ancestor_code"), (F.col("depth") + 1).alias("depth"),

@@ -10,6 +10,7 @@ later action. The transport is injected; it must be picklable and importable on
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import json
 import time
 import urllib.error
@@ -63,11 +64,14 @@ class HttpTransport:
                 body = r.read().decode("utf-8", "replace")
                 return Reply(r.status, body, None, int((time.monotonic() - t0) * 1000))
         except urllib.error.HTTPError as e:
-            return Reply(e.code, e.read().decode("utf-8", "replace"), f"HTTP {e.code}",
-                         int((time.monotonic() - t0) * 1000))
+            try:
+                body = e.read().decode("utf-8", "replace")
+            except (OSError, http.client.HTTPException):
+                body = None  # the error page broke off
+            return Reply(e.code, body, f"HTTP {e.code}", int((time.monotonic() - t0) * 1000))
         except TimeoutError:
             return Reply(None, None, "timeout", int((time.monotonic() - t0) * 1000))
-        except (urllib.error.URLError, OSError) as e:
+        except (urllib.error.URLError, OSError, http.client.HTTPException) as e:
             reason = getattr(e, "reason", e)
             err = "timeout" if isinstance(reason, TimeoutError) else str(reason)
             return Reply(None, None, err, int((time.monotonic() - t0) * 1000))

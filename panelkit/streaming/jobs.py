@@ -50,7 +50,7 @@ def revision_counts(spark: SparkSession, feed: DataFrame, work: str) -> DataFram
     hour after valid_from) and the largest delay in whole seconds."""
     delay = F.floor((F.unix_micros("received_at") - F.unix_micros("valid_from")) / F.lit(1_000_000))
     agg = (feed.dropDuplicates(["revision_id"])
-           .withColumn("day", F.to_date("received_at"))
+           .withColumn("day", F.date_from_unix_date(F.floor(F.unix_micros("received_at") / 86_400_000_000).cast("int")))
            .groupBy("source", "day")
            .agg(F.count(F.lit(1)).alias("revisions"),
                 F.count(F.when(F.col("action") == "delete", 1)).alias("deletes"),
