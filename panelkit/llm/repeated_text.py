@@ -196,11 +196,13 @@ def _compared(buckets: int):
         k = np.arange(len(of)) - np.repeat(np.cumsum(strings) - strings, strings)
         at = begin[of] + k
         h = mixed(range_hash(sums, at, at + LENGTH) + trigger[of] * _MIX + (place[of] - k).astype(np.uint64))
-        rank = np.empty(len(strings), np.int64)
-        rank[np.lexsort((first, node, doc))] = np.arange(len(strings))  # place in the corpus
+        by = np.lexsort((first, node, doc))
+        rank = np.empty(len(strings), np.int64)  # place in the corpus; rows stored twice have the same
+        rank[by] = np.cumsum(np.concatenate([[True], (node[by][1:] != node[by][:-1]) | (first[by][1:] != first[by][:-1])]))
         order = np.lexsort((rank[of], h))
+        start = np.flatnonzero(np.concatenate([[True], h[order][1:] != h[order][:-1]]))
         again = np.zeros(len(of), bool)
-        again[order[1:]] = h[order][1:] == h[order][:-1]
+        again[order] = rank[of][order] > np.repeat(rank[of][order][start], np.diff(np.append(start, len(of))))
         p, a = of[again], (first[of] + k)[again]
         # Neighbouring strings make one span.
         joined = np.concatenate([[False], (p[1:] == p[:-1]) & (a[1:] == a[:-1] + 1)]) if len(p) else np.zeros(0, bool)

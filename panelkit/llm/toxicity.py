@@ -8,6 +8,7 @@ pattern occurs in it. Insults and the patterns' weights are learned from labelle
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -22,6 +23,7 @@ from panelkit.session import ship_package
 
 SAMPLE_DOCS = 20_000  # labelled documents that the model is fitted on, about
 LEAST_DOCS = 5  # labelled toxic documents, and different words before it, that an insult needs
+CHANCE = 1e-7  # at most, that a term without meaning is found in toxic documents only
 PURITY = 0.97  # of the documents with an insult that are toxic
 _PREFIXES = (4, 5, 6)
 
@@ -174,7 +176,9 @@ def learn_insults(sample: DataFrame) -> tuple[str, ...]:
 
     n = F.col("toxic")
     seen = sample.mapInArrow(count, "term string, toxic long, clean long").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    pure = {r.term: r.toxic for r in seen.where((n >= LEAST_DOCS) & (n >= PURITY * (n + F.col("clean")))).collect()}  # a part of the sample's words
+    share = sample.agg(F.avg("toxic")).first()[0]
+    least = max(LEAST_DOCS, math.ceil(math.log(CHANCE) / math.log(share)))
+    pure = {r.term: r.toxic for r in seen.where((n >= least) & (n >= PURITY * (n + F.col("clean")))).collect()}  # a part of the sample's words
 
     def company(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
