@@ -4,8 +4,9 @@ Two sets that overlap enough share at least m elements among the first n - t + m
 order (n: size, t: least overlap). First every document shows a short prefix, in the order of the hashes.
 An exchange of these finds the elements that occur in several sets. A set with fewer than m of them has no
 partner and costs nothing more. Only documents with likely candidates lengthen their prefix, to the whole
-set, and must then match in t elements. Now their elements' frequencies are known: the t - 1 most frequent
-ones can be skipped, and what is left leads to candidates.
+set, and must then match in t elements. How many these are depends on the partner's size, so each element
+carries the ranges of sizes in which another set has it. A document needs t matches within one such range;
+the t - 1 most frequent of them can be skipped, and what is left leads to candidates.
 
 Candidates are verified on whole sets. To avoid all pairs of a large group, each document is first compared
 with the most central one of most of its elements' groups, again as long as this finds many links. Then only pairs
@@ -31,6 +32,7 @@ SIMILAR_PERCENT = 75
 _BUCKET_ELEMENTS = 1_000_000
 _LEAST_BUCKETS = 48
 _WORTHWHILE = 10  # one in so many comparisons with leaders must find a link for another round of them
+_RANGES = 16  # of partner sizes; an even number, so that one begins at a set's own size
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -44,6 +46,18 @@ def _matches(n):
     return n // 8 + 1
 
 
+def _partner_sizes(n: np.ndarray, k: int) -> np.ndarray:
+    """The least size in range k of the partners that a set of size n can have; range _RANGES begins above them all."""
+    if k in (0, _RANGES):
+        return _least_overlap(n) if k == 0 else n * 100 // SIMILAR_PERCENT + 1
+    return np.ceil(n * (SIMILAR_PERCENT / 100) ** (1 - 2 * k / _RANGES)).astype(np.int64)
+
+
+def _overlap(n: np.ndarray, k: int) -> np.ndarray:
+    """Elements that a set of size n shares with a partner in range k of sizes, at least."""
+    return -(-(n + _partner_sizes(n, k)) * SIMILAR_PERCENT // (100 + SIMILAR_PERCENT))
+
+
 def _column(a: np.ndarray) -> bytes:
     return np.ascontiguousarray(a).tobytes()
 
@@ -78,7 +92,8 @@ def _node(s: np.ndarray) -> int:
 
 _PREFIXES = pa.schema([("bucket", pa.int32()), *[(n, pa.binary()) for n in ("nodes", "sizes", "counts", "elements")]])
 _PREFIX_DDL = "bucket int, nodes binary, sizes binary, counts binary, elements binary"
-_SHARED_DDL = "bucket int, nodes binary, sizes binary, elements binary, seen binary"
+_SHARED = pa.schema([("bucket", pa.int32()), *[(n, pa.binary()) for n in ("nodes", "sizes", "elements", "seen", "ranges")]])
+_SHARED_DDL = "bucket int, nodes binary, sizes binary, elements binary, seen binary, ranges binary"
 _POSTING_DDL = "element long, node long, size long, central long"
 
 
@@ -131,10 +146,29 @@ def _joined(table: pa.Table, name: str, kind) -> np.ndarray:
     return np.frombuffer(b"".join(table[name].to_pylist()), kind)
 
 
-def _shared_elements(buckets: int):
-    """For one range of elements: those of two sets or more, with their number of sets, packed by ranges of nodes."""
-    schema = pa.schema([("bucket", pa.int32()), *[(n, pa.binary()) for n in ("nodes", "sizes", "elements", "seen")]])
+def _ranges_with_others(e: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """For each posting (element, size of its set), bit k says that another set in range k of sizes has the element."""
+    order = np.lexsort((size, e))
+    e, n = e[order], size[order]
+    group = np.cumsum(np.concatenate([[0], e[1:] != e[:-1]])) << 40
+    place = group + n
+    bits = np.zeros(len(e), np.int64)
+    low = _partner_sizes(n, 0)
+    begin = np.searchsorted(place, group + low)
+    for k in range(_RANGES):
+        high = _partner_sizes(n, k + 1)
+        end = np.searchsorted(place, group + high)
+        itself = (low <= n) & (n < high)
+        bits |= (end - begin > itself).astype(np.int64) << k
+        low, begin = high, end
+    out = np.empty_like(bits)
+    out[order] = bits
+    return out
+
 
+def _shared_elements(buckets: int):
+    """For one range of elements: those of two sets or more, with their number of sets and the ranges of sizes
+    that others have, packed by ranges of nodes."""
     def run(table: pa.Table) -> pa.Table:
         counts = _joined(table, "counts", np.int32)
         node, size = np.repeat(_joined(table, "nodes", np.int64), counts), np.repeat(_joined(table, "sizes", np.int64), counts)
@@ -149,51 +183,58 @@ def _shared_elements(buckets: int):
         often = np.repeat(seen, seen)
         keep = often > 1
         order, e, node, often = order[keep], e[keep], node[keep], often[keep]
+        size = size[order]
+        ranges = _ranges_with_others(e, size)
         bucket = (node.astype(np.uint64) * _MIX >> np.uint64(33)).astype(np.int64) % buckets
         by = np.argsort(bucket, kind="stable")
         cuts = np.searchsorted(bucket[by], np.arange(buckets + 1))
-        rows: dict[str, list] = {f.name: [] for f in schema}
+        rows: dict[str, list] = {f.name: [] for f in _SHARED}
         for k in range(buckets):
             p = by[cuts[k]:cuts[k + 1]]
             if len(p):
-                for name, value in zip(rows, (k, _column(node[p]), _column(size[order[p]]), _column(e[p]), _column(often[p].astype(np.int64)))):
+                for name, value in zip(rows, (k, *map(_column, (node[p], size[p], e[p], often[p].astype(np.int64), ranges[p])))):
                     rows[name].append(value)
-        return pa.Table.from_batches([_batches(rows, schema)])
+        return pa.Table.from_batches([_batches(rows, _SHARED)])
 
     return run
 
 
 def _by_node(table: pa.Table) -> tuple[np.ndarray, ...]:
-    """Sets of one range of nodes: node, size, elements and frequencies in order, and where each set begins and ends.
+    """Sets of one range of nodes: node, size, elements and ranges of sizes in order, and where each set begins and ends.
 
     A set's rarest elements come first.
     """
     node, size = _joined(table, "nodes", np.int64), _joined(table, "sizes", np.int64)
     e, seen = _joined(table, "elements", np.uint64), _joined(table, "seen", np.int64)
     order = np.lexsort((e, seen, node))
-    node, size, e = node[order], size[order], e[order]
+    node, size, e, ranges = node[order], size[order], e[order], _joined(table, "ranges", np.int64)[order]
     starts = np.flatnonzero(np.concatenate([[True], node[1:] != node[:-1]])) if len(node) else np.zeros(0, np.int64)
-    return node, size, e, starts, np.append(starts[1:], len(node))[:len(starts)]
+    return node, size, e, ranges, starts, np.append(starts[1:], len(node))[:len(starts)]
 
 
 def _candidates(table: pa.Table) -> pa.Table:
     """Sets whose short prefix shares enough elements for a partner, which may itself ask for fewer matches."""
-    node, size, _, starts, ends = _by_node(table)
+    node, size, _, _, starts, ends = _by_node(table)
     enough = starts[ends - starts >= _matches(_least_overlap(size[starts]))]
     return pa.table([node[enough]], names=["node"])
 
 
 def _postings(table: pa.Table) -> pa.Table:
-    """The elements that lead to a set's candidates: all shared ones but the t - 1 most frequent.
+    """The elements that lead to a set's candidates: for each range of sizes that has enough shared elements
+    for a partner, all of them but the t - 1 most frequent.
 
     `central` grows with the part of a set that others share: the text that a group was copied from has no
     changes of its own.
     """
-    node, size, e, starts, ends = _by_node(table)
-    used = np.maximum(0, ends - starts - _least_overlap(size[starts]) + 1)
-    at = np.repeat(starts - np.cumsum(used) + used, used) + np.arange(used.sum())
-    central = np.repeat((ends - starts) * 10_000 // size[starts], used)
-    return pa.table([e[at].astype(np.int64), node[at], size[at], central], names=["element", "node", "size", "central"])
+    node, size, e, ranges, starts, ends = _by_node(table)
+    used = np.zeros(len(e), bool)
+    for k in range(_RANGES):
+        there = ranges >> k & 1
+        so_far = np.concatenate([[0], np.cumsum(there)])
+        allowed = so_far[ends] - so_far[starts] - _overlap(size[starts], k) + 1
+        used |= (there == 1) & (so_far[1:] - np.repeat(so_far[starts], ends - starts) <= np.repeat(allowed, ends - starts))
+    central = np.repeat((ends - starts) * 10_000 // size[starts], ends - starts)
+    return pa.table([e[used].astype(np.int64), node[used], size[used], central[used]], names=["element", "node", "size", "central"])
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
