@@ -9,8 +9,8 @@ carries the ranges of sizes in which another set has it. A document needs t matc
 the t - 1 most frequent of them can be skipped, and what is left leads to candidates.
 
 Candidates are verified on whole sets. To avoid all pairs of a large group, each document is first compared
-with the most central one of most of its elements' groups, again as long as this finds many links. Then only pairs
-whose documents are not yet connected remain to be compared, so no connection is lost.
+with the most central one of most of its elements' groups, again as long as this finds many links. What is not yet connected is then compared with whole parts of the
+groups that it shares elements with, so no connection is lost.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from panelkit.llm.common import pick_rows, store, text_key, text_or_empty
 from panelkit.llm.components import connected_components
@@ -31,6 +31,7 @@ WORDS = 5
 SIMILAR_PERCENT = 75
 _BUCKET_ELEMENTS = 1_000_000
 _LEAST_BUCKETS = 48
+_PART_ELEMENTS = 100_000  # of the sets that are compared with others in one piece
 _WORTHWHILE = 10  # one in so many comparisons with leaders must find a link for another round of them
 _RANGES = 16  # of partner sizes; an even number, so that one begins at a set's own size
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -253,6 +254,60 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return full.mapInArrow(run, "a long, b long")
 
 
+def _similar(asking: list[np.ndarray], others: list[np.ndarray]) -> Iterator[tuple[int, int]]:
+    """Positions of the sets in `asking` that are similar to any of `others`, each with the position of one such set."""
+    sizes = np.array([len(x) for x in others])
+    e, owner = np.concatenate(others), np.repeat(np.arange(len(others)), sizes)
+    order = np.argsort(e, kind="stable")
+    e, owner = e[order], owner[order]
+    for i, x in enumerate(asking):
+        begin = np.searchsorted(e, x)
+        n = np.searchsorted(e, x, "right") - begin
+        both = np.bincount(owner[np.repeat(begin - np.cumsum(n) + n, n) + np.arange(n.sum())], minlength=len(others))
+        like = 100 * both >= SIMILAR_PERCENT * (len(x) + sizes - both)
+        if like.any():
+            yield i, int(np.argmax(like))
+
+
+def _part(total: str) -> Column:
+    """The part that a node belongs to, of as many as sets with `total` elements need."""
+    return F.pmod(F.xxhash64("node"), F.ceil(F.col(total) / _PART_ELEMENTS))
+
+
+def _links_between(postings: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between components that share elements of `postings`.
+
+    A set of the smaller component is compared with whole parts of the larger one, so that a set near a
+    large group makes one row for each part, not one for each member. One link to a part is enough, as its
+    members are connected already.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            found = []
+            for asking, others in zip(b.column(0), b.column(1)):
+                (p, x), (q, y) = (([m["node"].as_py() for m in side], [np.frombuffer(m["elements"].as_buffer(), np.uint64) for m in side])
+                                  for side in (asking, others))
+                found += [(p[i], q[j]) for i, j in _similar(x, y)]
+            yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
+
+    nodes = postings.select("node", "size", "component").distinct()
+    totals = nodes.groupBy("component").agg(F.sum("size").alias("total"))
+    placed = postings.join(totals, "component").withColumn("part", _part("total"))
+    parts = placed.groupBy("element", F.col("component").alias("other"), "part").agg(
+        F.first("total").alias("other_total"), F.min("size").alias("least"), F.max("size").alias("most"))
+    smaller = F.struct("total", "component") < F.struct(F.col("other_total"), F.col("other"))
+    fits = (F.col("size") * 100 >= F.col("least") * SIMILAR_PERCENT) & (F.col("most") * 100 >= F.col("size") * SIMILAR_PERCENT)
+    asked = store(placed.drop("part").join(parts, "element").where(smaller & fits).select("node", "size", "other", "part").distinct(), "asked-parts")
+
+    one = F.struct("node", "elements")
+    dealt = asked.join(asked.groupBy("other", "part").agg(F.sum("size").alias("asking")), ["other", "part"]).withColumn("turn", _part("asking"))
+    asking = dealt.join(sets, "node").groupBy("other", "part", "turn").agg(F.collect_list(one).alias("asking"))
+    others = (nodes.join(totals, "component").select("node", F.col("component").alias("other"), _part("total").alias("part"))
+              .join(asked.select("other", "part").distinct(), ["other", "part"], "left_semi")
+              .join(sets, "node").groupBy("other", "part").agg(F.collect_list(one).alias("others")))
+    return asking.join(others, ["other", "part"]).select("asking", "others").mapInArrow(run, "a long, b long")
+
+
 def _element_sets(docs: DataFrame, rows: DataFrame, nodes: DataFrame) -> DataFrame:
     """The whole set of each of `nodes`, from one document that has it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -302,10 +357,7 @@ def _links(docs: DataFrame, rows: DataFrame) -> DataFrame:
         if n_found * _WORTHWHILE < best.count():
             break
 
-    other = open_ones.select("element", F.col("node").alias("b"), F.col("size").alias("other"), F.col("component").alias("apart"))
-    fits = F.least("size", "other") * 100 >= F.greatest("size", "other") * SIMILAR_PERCENT
-    pairs = open_ones.join(other, "element").where((F.col("component") < F.col("apart")) & fits).select(F.col("node").alias("a"), "b").distinct()
-    last = store(_verified(pairs, sets), "links")
+    last = store(_links_between(open_ones, sets), "links")
     return last if links is None else links.unionByName(last)
 
 
