@@ -77,6 +77,17 @@ def test_similar_documents(docs, rows):
     assert sorted((str(r.doc_id), r.n_shingles, str(r.component_id)) for r in near_dedup.group_similar(docs).collect()) == expected
 
 
+def test_texts_near_a_large_group(spark, monkeypatch):
+    """Edited copies of one text; with more edits each, they come to and fall below the least similarity."""
+    monkeypatch.setattr(near_dedup, "_PART_ELEMENTS", 500)  # so that the group has several parts
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(100)]
+    edits = [rng.sample(range(100), rng.randint(0, 2) if d < 40 else rng.randint(2, 5)) for d in range(80)]
+    copies = [" ".join(f"new{d}" if i in at else w for i, w in enumerate(base)) for d, at in enumerate(edits)]
+    texts = spark.createDataFrame(list(enumerate(copies)), "doc_id long, text string")
+    test_similar_documents(texts, list(enumerate(copies)))
+
+
 def test_repeated_strings(docs, rows):
     seen, expected = set(), {}
     for d, t in sorted(dict(rows).items(), key=lambda r: (r[0] is not None, r[0] or 0)):
