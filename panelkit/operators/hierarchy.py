@@ -42,6 +42,20 @@ def ancestor_closure(economies: DataFrame) -> DataFrame:
     return out.select("code", "ancestor_code", F.col("depth").cast("int").alias("depth"))
 
 
+def home_countries(economies: DataFrame, closure: DataFrame) -> DataFrame:
+    """For each economy in or below a country: that country's code, region, bloc and income group.
+
+    A country is its own home; any other economy's is its nearest ancestor of that kind.
+    """
+    countries = economies.where("kind = 'country'").select(
+        F.col("code").alias("home_country"), F.col("parent_code").alias("region"), "bloc", "income_group")
+    itself = economies.select("code", F.col("code").alias("home_country"), F.lit(0).alias("depth"))
+    up = itself.unionByName(closure.withColumnRenamed("ancestor_code", "home_country"))
+    nearest = up.join(countries.select("home_country"), "home_country", "left_semi").groupBy("code").agg(
+        F.min_by("home_country", "depth").alias("home_country"))
+    return nearest.join(countries, "home_country").select("code", *countries.columns)
+
+
 def leaves(economies: DataFrame) -> DataFrame:
     """Economies that no economy names as its parent."""
     parents = economies.where(F.col("parent_code").isNotNull()).select(F.col("parent_code").alias("code"))

@@ -154,6 +154,24 @@ def period_change(vals: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     })
 
 
+def bloc_growth(vals: DataFrame, spec: PanelSpec = DEFAULT_SPEC, group: str = "bloc") -> DataFrame:
+    """Each group's total in its first and last comparable period, with the change between them.
+
+    A group's members are the entities with any value. Only periods in which all of them have one are
+    compared, so a gap in the data never looks like a fall. A group without such a period has no row.
+    """
+    y = spec.period
+    totals = vals.groupBy(group, y).agg(F.sum("value").alias("total"), F.count(F.lit(1)).alias("members"))
+    members = vals.select(group, spec.entity).distinct().groupBy(group).agg(F.count(F.lit(1)).alias("members"))
+    ends = totals.join(members, [group, "members"]).groupBy(group, "members").agg(
+        F.min(y).alias("first_year"), F.min_by("total", y).alias("first_total"),
+        F.max(y).alias("last_year"), F.max_by("total", y).alias("last_total"))
+    return ends.withColumns({
+        "abs_change": F.col("last_total") - F.col("first_total"),
+        "pct_change": F.when(F.col("first_total") > 0, (F.col("last_total") / F.col("first_total") - 1) * 100),
+    })
+
+
 def share_of_total(vals: DataFrame, spec: PanelSpec = DEFAULT_SPEC, group: str = "bloc") -> DataFrame:
     """Each member's share of its group's total per period, and its rank inside the group.
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from panelkit.functions.bounds import small_rows
 from panelkit.functions.columns import present
@@ -42,6 +42,10 @@ def _values(spark, sf_dir, measure, start=None, end=None) -> DataFrame:
     return pn.values_of(_panel(spark, sf_dir), measure, SPEC, start, end)
 
 
+def _finite(measure: str) -> Column:
+    return F.abs(measure) < float("inf")  # NaN is greater than any number
+
+
 def view_layout(indicators: DataFrame) -> list[tuple[str, float, int]]:
     """(column, divisor, decimals) of the view's measures in field order, from the catalog.
 
@@ -99,6 +103,14 @@ def share_of_total(spark: SparkSession, sf_dir: str, measure: str = "gdp_usd") -
     return pn.share_of_total(vals, SPEC)
 
 
+def bloc_growth(spark: SparkSession, sf_dir: str, measure: str = "gdp_usd",
+                start: int = SPEC.start, end: int = SPEC.end) -> DataFrame:
+    """Each bloc's overall expansion: its members' combined value in the first and last year that
+    all of them report, with the absolute and percent change."""
+    b = _bloc_panel(spark, sf_dir).where(F.col(SPEC.period).between(start, end) & _finite(measure) & present(measure, SPEC))
+    return pn.bloc_growth(b.select(SPEC.entity, SPEC.period, "bloc", F.col(measure).alias("value")), SPEC)
+
+
 def growth_contribution(spark: SparkSession, sf_dir: str, measure: str = "gdp_usd",
                         start: int = SPEC.start, end: int = SPEC.end) -> DataFrame:
     """Each bloc member's part in the bloc's change of a measure between two years, with the
