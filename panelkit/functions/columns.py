@@ -38,13 +38,3 @@ def present(measure: str, spec: PanelSpec = DEFAULT_SPEC) -> Column:
 def measure_value(measure: str, spec: PanelSpec = DEFAULT_SPEC) -> Column:
     """The measure with missing values (NULL, and filler zeros) turned into NULL."""
     return F.when(present(measure, spec), F.col(measure))
-
-
-def round_half_away(c: Column, decimals: int) -> Column:
-    """Round half away from zero at `decimals` places."""
-    return F.round(c, decimals)
-
-
-def safe_pct_change(new: Column, base: Column) -> Column:
-    """(new / base − 1) × 100, NULL unless the base is positive."""
-    return F.when(base > 0, (new / base - 1) * 100)
