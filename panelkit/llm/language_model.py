@@ -1,13 +1,14 @@
-"""A word bigram model with deleted interpolation, trained and applied in one exchange of the corpus.
+"""A word bigram model with deleted interpolation, in which every training word is a context.
 
 The probability of a word mixes its share after the word before it with its share of all words. The
-weight of the first depends on how often that earlier word was seen: contexts are put in buckets by
-their frequency, and expectation maximisation learns a weight for each bucket. It reads a part of the
-training documents whose own counts are deleted first.
-
-The most frequent words have numbers of their own and are contexts; all rarer words form one context.
-Events, each a word after a context, are dealt by word (or by pair, if the word is frequent), so counts
-and probabilities meet in one place and only sums return to the documents.
+weight of the first depends on how often that earlier word was seen: contexts are put in levels by
+their frequency, and expectation maximisation learns a weight for each level. It reads a part of the
+training documents whose own counts are deleted first. After a word that no training document has,
+the share of all words counts alone.
+
+Texts are cut into slices. A slice counts its distinct words and pairs, sends each count once to the
+bucket of its hash, and gets the corpus's total back. So a bucket gets at most one count from a slice
+however common the word or pair is, and no vocabulary has to fit into one place.
 """
 
 from __future__ import annotations
@@ -17,31 +18,35 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
-from panelkit.llm.common import WORD, store, text_key, text_or_empty
+from panelkit.llm.common import store, text_key, text_or_empty
 from panelkit.llm.hashing import mixed, word_hashes
 from panelkit.session import ship_package
 
-CONTEXTS = 60_000  # words with a context of their own
 SMOOTHING = 0.5  # added to each word's count, and to that of all unknown words together
 HELD_OUT = 10  # one of so many training documents teaches the weights
-_END = np.uint64(1)
-_BUCKET_TOKENS = 4_000_000
+_END = np.uint64(1)  # ends each text, and is the context of the next one's first word
+_SLICE_TOKENS = 2_000_000
+_BUCKET_BYTES = 25_000_000
 _LEAST_BUCKETS = 24
-_LEVELS = 40  # buckets of contexts: powers of two of their frequency
-_BINS, _STEP = 1200, 16  # of the ratio of both estimates, for learning: 16 to a power of two
+_LEVELS = 66  # of contexts: unseen, then powers of two of their frequency
+_BINS, _STEP, _ONE = 1200, 16, 1150  # of the ratio of both estimates, for learning: 16 to a power of two; the bin of 1
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 TEST, FIT, TEACH = 0, 1, 2  # documents that aren't counted, are counted, and are counted and teach the weights
 
 
-def _bytes(a: np.ndarray) -> bytes:
-    return np.ascontiguousarray(a).tobytes()
+def _packed(a: np.ndarray) -> bytes:
+    """The lowest bytes of all numbers, then the next ones, compressed: small numbers take little room."""
+    data = np.ascontiguousarray(np.ascontiguousarray(a).view(np.uint8).reshape(-1, a.itemsize).T).tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
 
 
-def _joined(table: pa.Table, name: str, kind) -> np.ndarray:
-    return np.frombuffer(b"".join(table[name].to_pylist()), kind)
+def _numbers(data: bytes, kind) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
 def _bucket_of(h: np.ndarray, buckets: int) -> np.ndarray:
@@ -52,168 +57,145 @@ def _tokens(text: str) -> np.ndarray:
     return np.append(word_hashes(text), _END)
 
 
-def _word_counts(docs: DataFrame, buckets: int) -> DataFrame:
-    """Counts of all words in training documents: rows of frequent words, and a total for each bucket."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            role = b.column(1).to_pylist()
-            words = [(_tokens(t), r) for t, r in zip(b.column(0).to_pylist(), role) if r != TEST]
-            if not words:
-                continue
-            every, at = np.unique(np.concatenate([w for w, _ in words]), return_inverse=True)
-            teach = np.repeat([r == TEACH for _, r in words], [len(w) for w, _ in words])
-            n, taught = np.bincount(at), np.bincount(at, weights=teach)
-            cuts = np.searchsorted(_bucket_of(every, buckets), np.arange(buckets + 1))  # hashes are sorted, and so are their buckets
-            parts = [slice(cuts[k], cuts[k + 1]) for k in range(buckets)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(range(buckets), pa.int32()), *[pa.array([_bytes(a[p]) for p in parts], pa.binary())
-                                                         for a in (every, n.astype(np.int32), taught.astype(np.int32))]], names=["bucket", "words", "n", "taught"])
-
-    own = 4 * CONTEXTS // buckets + 100
-
-    def total(table: pa.Table) -> pa.Table:
-        words, at = np.unique(_joined(table, "words", np.uint64), return_inverse=True)
-        n = np.bincount(at, weights=_joined(table, "n", np.int32), minlength=len(words)).astype(np.int64)
-        taught = np.bincount(at, weights=_joined(table, "taught", np.int32), minlength=len(words)).astype(np.int64)
-        top = np.argsort(-n, kind="stable")[:own]
-        rows = [np.append(words[top].astype(np.int64), 0), np.append(n[top], n.sum()), np.append(taught[top], taught.sum()),
-                np.append(np.zeros(len(top), np.int64), len(words))]
-        return pa.table(rows, names=["word", "n", "taught", "distinct_words"])
-
-    return store(docs.select("text", "role").mapInArrow(count, "bucket int, words binary, n binary, taught binary")
-                 .groupBy("bucket").applyInArrow(total, "word long, n long, taught long, distinct_words long"), "word-counts")
-
-
-class _Vocabulary:
-    """Totals of the training documents and the contexts; its size is bounded by CONTEXTS."""
-
-    def __init__(self, counts: DataFrame):
-        t = counts.where("distinct_words > 0").agg(F.sum("n"), F.sum("taught"), F.sum("distinct_words")).first()
-        self.tokens, self.taught, self.distinct = (int(x or 0) for x in t)
-        top = counts.where("distinct_words = 0").orderBy(F.desc("n"), "word").limit(CONTEXTS).collect()
-        words = np.array([r.word for r in top], np.int64).astype(np.uint64)
-        order = np.argsort(words)
-        self.words = words[order]
-        n, taught = (np.array([r[k] for r in top], np.int64)[order] for k in ("n", "taught"))
-        self.counts, self.counts_taught = n, taught
-        # Contexts: each frequent word, then all rarer ones, then the beginning of a text (as many as there are ends).
-        end = self.words == _END
-        rare = [self.tokens - n.sum(), self.taught - taught.sum()]
-        self.after = np.concatenate([np.where(end, 0, n), [rare[0], n[end].sum()]])
-        self.after_taught = np.concatenate([np.where(end, 0, taught), [rare[1], taught[end].sum()]])
-        self.weight = self.tokens + SMOOTHING * (self.distinct + 1)
-        self.weight_fit = self.tokens - self.taught + SMOOTHING * (self.distinct + 1)
-
-    def numbers(self, tokens: np.ndarray) -> np.ndarray:
-        """Each token's number, or the number of the context of rare words."""
-        if not len(self.words):
-            return np.zeros(len(tokens), np.int64)
-        at = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
-        return np.where(self.words[at] == tokens, at, len(self.words))
-
-
-_EVENTS = "bucket int, role int, nodes binary, n_frequent binary, n_rare binary, pairs binary, rare binary, before binary"
-_FACTS = "nodes binary, n binary, base binary, known binary, ratios binary, levels binary, learned binary"
-
-
-def _events(docs: DataFrame, voc: _Vocabulary, buckets: int) -> DataFrame:
-    """Every token after its context, packed by bucket and role; frequent tokens as pairs of numbers."""
-    names = [c.split()[0] for c in _EVENTS.split(", ")]
-    kinds = [pa.int32(), pa.int32()] + [pa.binary()] * 6
+def _pairs(words: np.ndarray, no: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of the distinct pairs of neighbours, and each token's pair. `no` numbers the tokens' words."""
+    before = np.concatenate([np.flatnonzero(words == _END)[:1], no[:-1]])
+    codes, at = np.unique(no * len(words) + before, return_inverse=True)
+    h = mixed(mixed(words[codes // len(words)]) + words[codes % len(words)] * _MIX)
+    order = np.argsort(h, kind="stable")
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    return h[order], place[at]
+
+
+_COUNTS = "bucket int, slice long, words binary, word_n binary, word_taught binary, pairs binary, pair_n binary, pair_taught binary"
+_TEXTS = "docs array<long>, roles binary, sizes binary, vocabulary binary, tokens binary"
+_TOTALS = "slice long, bucket int, distinct_words long, word_n binary, word_taught binary, pair_n binary, pair_taught binary"
+_FACTS = ("docs array<long>, roles binary, sizes binary, known binary, base binary, ratios binary, levels binary, learned binary, "
+          "n_train long, n_taught long, distinct_words long")
+_ARROW = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64())}
+
+
+def _schema(columns: str) -> pa.Schema:
+    return pa.schema([(n, _ARROW[t]) for n, t in (c.split() for c in columns.split(", "))])
+
+
+def _slices(docs: DataFrame, buckets: int) -> DataFrame:
+    """For each slice its counts, one row per bucket, and one row with the texts as numbers of its words."""
+    schema = _schema(f"{_COUNTS}, {_TEXTS}")
+
+    def counted(no: int, docs: list, roles: list, tokens: list[np.ndarray]) -> pa.RecordBatch:
+        sizes, role = np.array([len(t) for t in tokens]), np.array(roles, np.int8)
+        words, at = np.unique(np.concatenate(tokens), return_inverse=True)
+        pairs, pair_at = _pairs(words, at)
+        of = np.repeat(role, sizes)
+        rows = [{"bucket": k, "slice": no} for k in range(buckets)]
+        for name, keys, index in (("word", words, at), ("pair", pairs, pair_at)):
+            n, taught = (np.bincount(index, x, len(keys)).astype(np.int32) for x in (of != TEST, of == TEACH))
+            cuts = np.searchsorted(_bucket_of(keys, buckets), np.arange(buckets + 1))  # hashes are sorted, and so are their buckets
+            for k, row in enumerate(rows):
+                p = slice(cuts[k], cuts[k + 1])
+                row |= {f"{name}s": _packed(np.diff(keys[p], prepend=np.uint64(0))), f"{name}_n": _packed(n[p]), f"{name}_taught": _packed(taught[p])}
+        # Frequent words get small numbers.
+        order = np.argsort(-np.bincount(at), kind="stable")
+        rank = np.empty(len(order), np.uint32)
+        rank[order] = np.arange(len(order))
+        rows.append({"bucket": int(_bucket_of(mixed(np.array([no], np.uint64)), buckets)[0]), "slice": no, "docs": docs, "roles": role.tobytes(), "sizes": _packed(sizes),
+                     "vocabulary": words[order].tobytes(), "tokens": _packed(rank[at])})
+        return pa.RecordBatch.from_pylist(rows, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rare_no = len(voc.words)
+        no = TaskContext.get().partitionId() << 32
+        ids, roles, tokens, size = [], [], [], 0
         for b in batches:
-            texts, nodes = b.column(0).to_pylist(), b.column(2).to_numpy()
-            roles = b.column(1).to_numpy()
-            for role in (TEST, FIT, TEACH):
-                mine = np.flatnonzero(roles == role)
-                if not len(mine):
-                    continue
-                tokens = [_tokens(texts[i]) for i in mine]
-                sizes = np.array([len(t) for t in tokens])
-                every = np.concatenate(tokens)
-                no = voc.numbers(every)
-                before = np.empty(len(no), np.int64)
-                before[1:] = no[:-1]
-                before[np.cumsum(sizes) - sizes] = rare_no + 1
-                doc = np.repeat(np.arange(len(mine)), sizes)
-                frequent = no < rare_no
-                pairs = (no << 16 | before).astype(np.uint64)
-                bucket = _bucket_of(np.where(frequent, mixed(pairs), every), buckets)
-                order = np.lexsort((doc, ~frequent, bucket))
-                cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-                rows: list[tuple] = []
-                for k in range(buckets):
-                    p = order[cuts[k]:cuts[k + 1]]
-                    if len(p):
-                        f = int(frequent[p].sum())
-                        a, z = p[:f], p[f:]
-                        n_a, n_z = (np.bincount(doc[x], minlength=len(mine)) for x in (a, z))
-                        own = np.flatnonzero(n_a + n_z)
-                        rows.append((k, role, _bytes(nodes[mine[own]]), _bytes(n_a[own].astype(np.int32)), _bytes(n_z[own].astype(np.int32)),
-                                     _bytes(pairs[a].astype(np.uint32)), _bytes(every[z]), _bytes(before[z].astype(np.uint16))))
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names=names)
-
-    return docs.select("text", "role", "node").mapInArrow(run, _EVENTS)
-
-
-def _counts(keys: np.ndarray, role: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each event, how often its key occurs in training documents, and in those that teach."""
-    _, at = np.unique(keys, return_inverse=True)
-    return (np.bincount(at, weights=role != TEST)[at], np.bincount(at, weights=role == TEACH)[at]) if len(keys) else (np.zeros(0), np.zeros(0))
-
-
-def _facts(voc: _Vocabulary):
-    """For one bucket: each event's ratio of both estimates, the context's level, and sums for the documents."""
-    def run(table: pa.Table) -> pa.Table:
-        nodes = _joined(table, "nodes", np.int64)
-        n_a, n_z = _joined(table, "n_frequent", np.int32), _joined(table, "n_rare", np.int32)
-        roles = np.repeat(table["role"].to_numpy(), [len(x) // 8 for x in table["nodes"].to_pylist()])
-        pairs = _joined(table, "pairs", np.uint32).astype(np.int64)
-        rare, rare_before = _joined(table, "rare", np.uint64), _joined(table, "before", np.uint16).astype(np.int64)
-        role = np.concatenate([np.repeat(roles, n_a), np.repeat(roles, n_z)])
-        doc = np.concatenate([np.repeat(np.arange(len(nodes)), n_a), np.repeat(np.arange(len(nodes)), n_z)])
-        before = np.concatenate([pairs & 0xFFFF, rare_before])
-        word, word_taught = _counts(rare, role[len(pairs):])
-        word = np.concatenate([voc.counts[pairs >> 16], word])
-        word_taught = np.concatenate([voc.counts_taught[pairs >> 16], word_taught])
-        a, z = _counts(pairs, role[:len(pairs)]), _counts(mixed(rare + (rare_before.astype(np.uint64) + np.uint64(1)) * _MIX), role[len(pairs):])
-        both, both_taught = (np.concatenate(x) for x in zip(a, z))
-
-        def ratio(both, after, word, weight):
-            return both / np.maximum(after, 1) * weight / (word + SMOOTHING)
-
-        after, after_fit = voc.after[before], (voc.after - voc.after_taught)[before]
-        level = np.log2(np.maximum(after, 1)).astype(np.uint8)
-        teach = role == TEACH
-        r = ratio(both - both_taught, after_fit, word - word_taught, voc.weight_fit)[teach]
-        bins = np.where(r > 0, np.clip(np.log2(np.maximum(r, 1e-12)) * _STEP + _BINS // 2, 1, _BINS - 1), 0).astype(np.int64)
-        seen_level = np.log2(np.maximum(after_fit[teach], 1)).astype(np.int64)
-        learned = np.bincount(seen_level * _BINS + bins, minlength=_LEVELS * _BINS)
-        order = np.argsort(doc, kind="stable")
-        at = np.flatnonzero(learned)
-        return pa.table([pa.array([x], pa.binary()) for x in (
-            _bytes(nodes), _bytes((n_a + n_z).astype(np.int32)), _bytes(np.bincount(doc, np.log10(word + SMOOTHING), len(nodes))),
-            _bytes(np.bincount(doc, word > 0, len(nodes)).astype(np.int32)), _bytes(ratio(both, after, word, voc.weight)[order].astype(np.float32)),
-            _bytes(level[order]), _bytes(np.stack([at, learned[at]])))], names=[c.split()[0] for c in _FACTS.split(", ")])
-
-    return run
-
-
-def learn_weights(learned: np.ndarray, rounds: int = 60) -> np.ndarray:
+            for doc_id, role, text in zip(*(b.column(i).to_pylist() for i in range(3))):
+                t = _tokens(text)
+                ids.append(doc_id)
+                roles.append(role)
+                tokens.append(t)
+                size += len(t)
+                if size >= _SLICE_TOKENS:
+                    yield counted(no, ids, roles, tokens)
+                    no += 1
+                    ids, roles, tokens, size = [], [], [], 0
+        if ids:
+            yield counted(no, ids, roles, tokens)
+
+    return docs.select("doc_id", "role", "text").mapInArrow(run, f"{_COUNTS}, {_TEXTS}")
+
+
+def _totals(table: pa.Table) -> pa.Table:
+    """For one bucket: the corpus's totals for each count of each slice. Texts pass through."""
+    rows = table.to_pylist()
+    texts, counts = ([r for r in rows if (r["tokens"] is None) == missing] for missing in (False, True))
+    out = [{"slice": r["slice"], "bucket": r["bucket"], "distinct_words": 0} for r in counts]
+    for name in ("word", "pair") if counts else ():
+        parts = [np.cumsum(_numbers(r[f"{name}s"], np.uint64), dtype=np.uint64) for r in counts]
+        keys, at = np.unique(np.concatenate(parts), return_inverse=True)
+        cuts = np.cumsum([len(p) for p in parts])[:-1]
+        for kind in (f"{name}_n", f"{name}_taught"):
+            n = np.bincount(at, np.concatenate([_numbers(r[kind], np.int32) for r in counts]), len(keys)).astype(np.int64)
+            for row, own in zip(out, np.split(n[at], cuts)):
+                row[kind] = _packed(own)
+            if kind == "word_n":
+                out[0]["distinct_words"] = int((n > 0).sum())
+    columns = ["slice", *_schema(_TEXTS).names]
+    return pa.Table.from_pylist(out + [{c: r[c] for c in columns} for r in texts], _schema(f"{_TOTALS}, {_TEXTS}"))
+
+
+def _facts(table: pa.Table) -> pa.Table:
+    """For one slice: each token's ratio of both estimates, the context's level, and sums for the documents."""
+    rows = table.to_pylist()
+    text = next(r for r in rows if r["tokens"] is not None)
+    totals = sorted((r for r in rows if r["tokens"] is None), key=lambda r: r["bucket"])
+    sizes, roles = _numbers(text["sizes"], np.int64), np.frombuffer(text["roles"], np.int8)
+    vocabulary = np.frombuffer(text["vocabulary"], np.uint64)
+    order = np.argsort(vocabulary)
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    no = place[_numbers(text["tokens"], np.uint32)]
+    words = vocabulary[order]
+    _, pair = _pairs(words, no)
+    word_n, word_taught, pair_n, pair_taught = (np.concatenate([_numbers(r[c], np.int64) for r in totals])
+                                                for c in ("word_n", "word_taught", "pair_n", "pair_taught"))
+    before = np.concatenate([np.flatnonzero(words == _END), no[:-1]])
+
+    def compared(both: np.ndarray, n: np.ndarray, p: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
+        after = n[before[p]]
+        level = np.where(after > 0, np.log2(np.maximum(after, 1)).astype(np.uint8) + 1, 0).astype(np.uint8)
+        return both[pair[p]] / np.maximum(after, 1) / (n[no[p]] + SMOOTHING), level
+
+    ratio, level = compared(pair_n, word_n, slice(None))
+    doc = np.repeat(np.arange(len(sizes)), sizes)
+    teach = np.flatnonzero(roles[doc] == TEACH)
+    r, seen_level = compared(pair_n - pair_taught, word_n - word_taught, teach)
+    bins = np.where(r > 0, np.clip(np.log2(np.where(r > 0, r, 1)) * _STEP + _ONE, 1, _BINS - 1), 0).astype(np.int64)
+    learned = np.bincount(seen_level * np.int64(_BINS) + bins, minlength=_LEVELS * _BINS)
+    at = np.flatnonzero(learned)
+    n = word_n[no]
+    return pa.Table.from_pylist([{
+        "docs": text["docs"], "roles": text["roles"], "sizes": text["sizes"], "known": np.bincount(doc, n > 0, len(sizes)).astype(np.int64).tobytes(),
+        "base": np.bincount(doc, np.log10(n + SMOOTHING), len(sizes)).tobytes(), "ratios": _packed(ratio.astype(np.float32)), "levels": _packed(level),
+        "learned": np.stack([at, learned[at]]).tobytes(), "n_train": int(sizes[roles != TEST].sum()), "n_taught": len(teach),
+        "distinct_words": sum(r["distinct_words"] for r in totals)}], _schema(_FACTS))
+
+
+def learn_weights(learned: np.ndarray, scale: float, rounds: int = 60) -> np.ndarray:
     """The weight of the context's estimate for each level, from counts of (level, bin of the ratio).
 
-    Each round takes the share of the mixture's probability that came from the context as its new weight.
+    The ratios were taken before multiplying with `scale`. Each round takes the share of the mixture's
+    probability that came from the context as its new weight.
     """
-    r = np.where(np.arange(_BINS) > 0, 2.0 ** ((np.arange(_BINS) - _BINS // 2 + 0.5) / _STEP), 0.0)
+    r = np.where(np.arange(_BINS) > 0, scale * 2.0 ** ((np.arange(_BINS) - _ONE + 0.5) / _STEP), 0.0)
     n = learned.sum(axis=1)
     w = np.full(_LEVELS, 0.5)
     for _ in range(rounds):
         part = w[:, None] * r / (w[:, None] * r + 1 - w[:, None])
         w = np.clip((learned * part).sum(axis=1) / np.maximum(n, 1), 1e-6, 1 - 1e-6)
-    # A level that no held-out event has keeps to the smoothed share of all words.
-    return np.where(n > 0, w, 1e-6)
+    # A level that no held-out event has keeps to the smoothed share of all words, and so do unseen contexts.
+    w = np.where(n > 0, w, 1e-6)
+    w[0] = 0
+    return w
 
 
 def score(docs: DataFrame) -> DataFrame:
@@ -226,14 +208,12 @@ def score(docs: DataFrame) -> DataFrame:
     Without training documents every word is unknown. An empty table gives an empty result.
     """
     ship_package(docs.sparkSession)
-    key = F.xxhash64("doc_id", text_key())
-    teaches = F.pmod(key, F.lit(HELD_OUT)) == 0
-    d = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"), F.coalesce("train", F.lit(False)).alias("train"))
-    d = d.withColumns({"node": key, "role": F.when(~F.col("train"), TEST).when(teaches, TEACH).otherwise(FIT)})
-    sizes = store(d.select("doc_id", "train", "node", (F.regexp_count("text", F.lit(WORD)) + 1).cast("long").alias("n_tokens")), "text-sizes")
-    buckets = max(_LEAST_BUCKETS, math.ceil((sizes.agg(F.sum("n_tokens")).first()[0] or 0) / _BUCKET_TOKENS))
-    voc = _Vocabulary(_word_counts(d, buckets))
-    facts = store(_events(d, voc, buckets).groupBy("bucket").applyInArrow(_facts(voc), _FACTS), "event-facts")
+    teaches = F.pmod(F.xxhash64("doc_id", text_key()), F.lit(HELD_OUT)) == 0
+    d = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"),
+                    F.when(~F.coalesce("train", F.lit(False)), TEST).when(teaches, TEACH).otherwise(FIT).alias("role"))
+    buckets = max(_LEAST_BUCKETS, math.ceil((d.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / _BUCKET_BYTES))
+    totals = _slices(d, buckets).groupBy("bucket").applyInArrow(_totals, f"{_TOTALS}, {_TEXTS}")
+    facts = store(totals.groupBy("slice").applyInArrow(_facts, _FACTS), "token-facts")
 
     def sum_learned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -244,23 +224,22 @@ def score(docs: DataFrame) -> DataFrame:
     learned = np.zeros(_LEVELS * _BINS)
     for r in facts.select("learned").mapInArrow(sum_learned, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).collect():  # at most _LEVELS * _BINS rows
         learned[r["at"]] = r["n"]
-    weights = learn_weights(learned.reshape(_LEVELS, _BINS))
+    tokens, taught, distinct = (int(x or 0) for x in facts.agg(F.sum("n_train"), F.sum("n_taught"), F.sum("distinct_words")).first())
+    all_words = tokens + SMOOTHING * (distinct + 1)
+    weights = learn_weights(learned.reshape(_LEVELS, _BINS), all_words - taught)
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for row in b.to_pylist():
-                n = np.frombuffer(row["n"], np.int32)
-                w = weights[np.frombuffer(row["levels"], np.uint8)]
-                gain = np.log10(1 - w + w * np.frombuffer(row["ratios"], np.float32))
-                doc = np.repeat(np.arange(len(n)), n)
-                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(row["nodes"], np.int64)), pa.array(np.frombuffer(row["known"], np.int32).astype(np.int64)),
-                                                  pa.array(np.frombuffer(row["base"], np.float64)), pa.array(np.bincount(doc, gain, len(n)))],
-                                                 names=["node", "known", "base", "gain"])
-
-    parts = facts.select("nodes", "n", "base", "known", "ratios", "levels").mapInArrow(sums, "node long, known long, base double, gain double")
-    total = parts.groupBy("node").agg(*[F.sum(c).alias(c) for c in ("known", "base", "gain")])
-    copies = sizes.groupBy("node").agg(F.count(F.lit(1)).alias("copies"))
-    base = F.col("base") / F.col("copies") - F.col("n_tokens") * math.log10(voc.weight)
-    return (sizes.join(total, "node").join(copies, "node").select(
-        "doc_id", "train", "n_tokens", (F.col("known") / F.col("copies")).cast("long").alias("n_known"), F.lit(voc.tokens).cast("long").alias("train_tokens"),
-        base.alias("base_score"), (base + F.col("gain") / F.col("copies")).alias("score")))
+                n = _numbers(row["sizes"], np.int64)
+                w = weights[_numbers(row["levels"], np.uint8)]
+                gain = np.log10(1 - w + w * all_words * _numbers(row["ratios"], np.float32))
+                base = np.frombuffer(row["base"], np.float64) - n * math.log10(all_words)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(row["docs"], pa.int64()), pa.array(np.frombuffer(row["roles"], np.int8) != TEST), pa.array(n),
+                    pa.array(np.frombuffer(row["known"], np.int64)), pa.array(np.full(len(n), tokens)), pa.array(base),
+                    pa.array(base + np.bincount(np.repeat(np.arange(len(n)), n), gain, len(n)))],
+                    names=["doc_id", "train", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    return facts.select("docs", "roles", "sizes", "known", "base", "ratios", "levels").mapInArrow(
+        sums, "doc_id long, train boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

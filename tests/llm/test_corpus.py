@@ -186,6 +186,16 @@ def test_language_model_beats_word_counts(spark):
     assert sum(r.score for r in got if not r.train) > sum(r.base_score for r in got if not r.train) + 100
 
 
+def test_every_word_is_a_context(spark):
+    """Each of 35,000 words is followed by one of its own; the model prefers it to its neighbour's."""
+    line = lambda i: " ".join(f"a{k} b{k}" for k in range(i * 100, i * 100 + 100))
+    known = [(i + 1000 * copy, line(i), True) for i in range(350) for copy in range(3)]
+    new = [(10_000 + 2 * i + shift, f"a{50 * i} b{50 * i + shift}", False) for i in range(700) for shift in (0, 1)]
+    d = spark.createDataFrame(known + new, "doc_id long, text string, train boolean")
+    got = {r.doc_id: r.score for r in language_model.score(d).where("not train").collect()}
+    assert all(got[k] > got[k + 1] + 1 for k in range(10_000, 11_400, 2))
+
+
 def test_toxicity_learns_insults(spark):
     # Invented insults in invented sentences.
     rng = random.Random(3)
