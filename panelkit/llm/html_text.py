@@ -2,8 +2,9 @@
 
 Every text block of a page has a path of tags from the root. Text length, punctuation and link text
 are summed for each path. A path's ratio of text to blocks is fused with its share of punctuation
-and of text outside links; headings, lists and other short parts of an article take over a part of
-the ratio of the paths beside and above them. Blocks of the paths over a threshold are the content.
+and of text outside links. Paths over a threshold show which parts of the page hold the article, and
+every block inside these is content, however short or deep it is. Headings and other short parts
+outside them take over a part of the ratio of the paths beside and above them.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ _BLOCKS = frozenset("html body main article section div p h1 h2 h3 h4 h5 h6 ul o
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Parts of an article that may be short.
 _PARTS = frozenset("h1 h2 h3 h4 h5 h6 p li dt dd td th caption blockquote pre figcaption".split())
+# Tags that are never the whole article: text parts, and what groups them.
+_INNER = _PARTS | frozenset("ul ol dl table thead tbody tfoot tr pre figure details summary hgroup center address section".split())
 _CLOSED_BY_BLOCK = frozenset(["p"])
 _SAME_CLOSES = frozenset("li dt dd tr td th option".split())
 # Words in class, id or role that mark parts beside the article.
@@ -113,6 +116,18 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
     return blocks
 
 
+def _holder(path: tuple[str, ...]) -> tuple[str, ...]:
+    """The part of the page that holds the article with this path: an article or main tag, or else the nearest container."""
+    names = [x.partition(".")[0] for x in path]
+    for i, name in enumerate(names):
+        if name in ("article", "main"):
+            return path[:i + 1]
+    n = len(path)
+    while n and names[n - 1] in _INNER:
+        n -= 1
+    return path[:n]
+
+
 def main_text(page: str | None, threshold: float = THRESHOLD) -> str:
     """The article's blocks joined by line ends; the empty text for a page without one."""
     blocks = text_blocks(page or "")
@@ -144,7 +159,10 @@ def main_text(page: str | None, threshold: float = THRESHOLD) -> str:
                 share *= INHERITED
         return best
 
-    keep = {p for p in ratio if smoothed(p) >= least}
+    # The body holds everything, so it counts only if the best path has no nearer holder.
+    holders = {_holder(p) for p, r in ratio.items() if r >= least}
+    holders = {h for h in holders if h and h[-1].partition(".")[0] not in ("html", "body")} | {_holder(max(ratio, key=ratio.__getitem__))}
+    keep = {p for p in ratio if smoothed(p) >= least or any(p[:len(h)] == h for h in holders)}
     return "\n".join(text for path, text, _ in blocks if path in keep)
 
 

@@ -178,6 +178,14 @@ def test_page_text():
     assert html_text.main_text(None) == html_text.main_text("<p>") == ""
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_page_text_keeps_short_deep_parts(tag):
+    long = "A paragraph of the usual length, with commas, words and an end; it goes on for a while, as they do. " * 3
+    page = (f"<html><body><div><a href=x>Start</a></div><{tag} class=text><p>{long}</p><table><tbody><tr><td>Iron</td><td>7.9</td></tr></tbody></table>"
+            f"<ul><li>One<ul><li>Inner</li></ul></li><li><p>Two</p></li></ul></{tag}></body></html>")
+    assert html_text.main_text(page).split("\n") == [long.strip(), "Iron", "7.9", "One", "Inner", "Two"]
+
+
 def test_language_model_beats_word_counts(spark):
     lines = [(i, "the cat sat on the mat and the dog sat on the rug" if i % 2 else "a bird flew over a tree") for i in range(400)]
     d = spark.createDataFrame([*lines, (None, None)], "doc_id long, text string").withColumn("train", F.col("doc_id") % 5 != 0)
