@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from panelkit.llm import exact_dedup, html_text, language_model, mixing, near_dedup, packing, quality_rules, repeated_text, secrets, toxicity
+from panelkit.llm import decontamination, exact_dedup, html_text, language_model, mixing, near_dedup, packing, quality_rules, repeated_text, secrets, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -72,3 +72,10 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats text from earlier in the corpus, and a hash of the rest."""
     return repeated_text.remove_repeats(_table(spark, folder, "documents"), keep_text=False).drop("text")
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, how many of its words repeat passages of the benchmark's items, and of which."""
+    rows = decontamination.find_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return rows.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                       F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
