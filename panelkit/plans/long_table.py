@@ -86,7 +86,7 @@ def preview_rows(spark: SparkSession, sf_dir: str, n: int = 10) -> DataFrame:
 
 
 def as_of_panel(spark: SparkSession, sf_dir: str,
-                as_of: dt.datetime = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+                as_of: dt.datetime = dt.datetime(2025, 9, 15, tzinfo=dt.timezone.utc)) -> DataFrame:
     """The wide panel as known at `as_of`: rows loaded by then only, empty cells NULL."""
     t = Tables(spark, sf_dir)
     obs = t.observations.where(F.col("loaded_at") <= F.lit(as_of))

@@ -1,4 +1,4 @@
--- Wide panel as known at 2025-07-01 UTC: rows loaded by then, empty cells NULL.
+-- Wide panel as known at 2025-09-15 UTC: rows loaded by then, empty cells NULL.
 WITH ind AS (
   SELECT indicator_code, column_name FROM indicators WHERE wide_position IS NOT NULL
 ), u AS (
@@ -6,7 +6,7 @@ WITH ind AS (
   FROM observations o JOIN ind ON o.indicator_code = ind.indicator_code
   WHERE upper(trim(o.country_code)) <> '' AND o.year BETWEEN 2000 AND 2024
     AND o.value IS NOT NULL AND NOT isnan(o.value)
-    AND o.loaded_at <= TIMESTAMPTZ '2025-07-01 00:00:00+00'
+    AND o.loaded_at <= TIMESTAMPTZ '2025-09-15 00:00:00+00'
 ), f AS (
   SELECT code, year, column_name, value FROM (
     SELECT *, row_number() OVER (PARTITION BY code, year, column_name ORDER BY fetched_at, obs_id) AS rn

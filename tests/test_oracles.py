@@ -35,7 +35,7 @@ def test_matches_oracle(spark, name, folder):
 
 def test_as_of_panel_later_moment(spark, sf001):
     moment = dt.datetime(2025, 9, 1, tzinfo=dt.timezone.utc)
-    sql = oracle.read_sql("as_of_panel").replace("2025-07-01 00:00:00+00", "2025-09-01 00:00:00+00")
+    sql = oracle.read_sql("as_of_panel").replace("2025-09-15 00:00:00+00", "2025-09-01 00:00:00+00")
     expected = oracle.duck(sf001, sql)
     assert len(expected) > 0
     oracle.compare(long_table.as_of_panel(spark, sf001, as_of=moment), expected)
