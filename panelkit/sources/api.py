@@ -1,31 +1,40 @@
 """The statistics API: the request grid and the parallel, retrying fetcher.
 
-The fetcher runs inside Spark tasks (`mapInPandas`): each task takes a slice of the request
-grid and fetches its requests one after another with bounded attempts, a timeout per call and
-a pause between calls, so the number of partitions caps the request rate. Every attempt and
-page is returned as a row, so the responses can be stored once and never fetched again by a
-later action. The transport is injected; it must be picklable and importable on workers.
+A fetch goes in rounds. In each, Spark tasks make one call for every request that still needs one, and
+the replies are stored before anything reads them. The stored replies then decide which calls follow: the next
+page after a full one, a new attempt after a failure. So the rules that settle a request exist once, for
+fetched and for captured replies, and a run that stops goes on after the last complete round.
+
+The transport makes a single call. It is injected, and must be picklable and importable on workers.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import http.client
-import json
+import os
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from panelkit.session import ship_package
+from panelkit.sinks.commits import store_once
+from panelkit.sources.responses import classify_pages, shows
+
 URL_TEMPLATE = ("https://api.example.org/v2/country/{code}/indicator/{indicator}"
                 "?format=json&date={start}:{end}&per_page=100")
 
-RESPONSE_SCHEMA = ("request_id long, country_code string, indicator_code string, page int, attempt int, "
-                   "requested_at timestamp, http_status int, error string, elapsed_ms int, body string")
+RESPONSE_SCHEMA = ("response_id long, request_id long, run_id long, country_code string, indicator_code string, page int, "
+                   "attempt int, requested_at timestamp, http_status int, error string, elapsed_ms int, body string")
+
+PAGE_SIZE = 100  # records of a full page, after which another one may follow
+WAITS = {"timeout": 2.0, "other": 1.0}  # seconds before a new attempt, by the failure before it
+_BATCH_ROWS, _BATCH_CHARS = 200, 4_000_000  # replies that a task hands over at once
 
 
 def request_grid(entities: DataFrame, indicator_codes: Sequence[str], start: int, end: int,
@@ -78,114 +87,89 @@ class HttpTransport:
 
 
 class ReplayTransport:
-    """Serves captured attempts from the request row's `replay` list of
-    (attempt, page, http_status, error, elapsed_ms, body) records; a missing capture is a
-    connection error."""
+    """Serves stored replies from the request's `replies`, a list of (attempt, page, http_status, error, body);
+    a call that has none meets a connection error."""
 
     def __call__(self, request: dict, page: int, attempt: int, timeout: float) -> Reply:
-        captured = request.get("replay")
-        for r in (captured if captured is not None else []):
+        for r in request["replies"] or ():
             if r["attempt"] == attempt and r["page"] == page:
-                status = r["http_status"]
-                status = None if status is None or status != status else int(status)
-                return Reply(status, r["body"], r["error"], int(r["elapsed_ms"] or 0))
-        return Reply(None, None, "connection reset by peer", 0)
-
-
-def _more_pages(body: str | None, page: int) -> bool:
-    try:
-        doc = json.loads(body)
-        meta, records = doc[0], doc[1]
-        pages = int(meta.get("pages", page)) if isinstance(meta, dict) else page
-        per_page = int(meta.get("per_page", 100)) if isinstance(meta, dict) else 100
-        return page < pages and isinstance(records, list) and len(records) >= per_page
-    except (ValueError, TypeError, IndexError, KeyError, AttributeError):
-        return False
-
-
-def _parses(body: str | None) -> bool:
-    if body is None:
-        return False
-    try:
-        json.loads(body)
-        return True
-    except ValueError:
-        return False
-
-
-def _has_bad_record(body: str) -> bool:
-    """A record without a `value` key or whose `date` is not a four-digit year voids the page,
-    and the fetcher retries it like any failed call."""
-    try:
-        doc = json.loads(body)
-        records = doc[1] if isinstance(doc, list) and len(doc) > 1 else None
-    except ValueError:
-        return False
-    if not isinstance(records, list):
-        return False
-    for r in records:
-        if not isinstance(r, dict) or "value" not in r:
-            return True
-        d = r.get("date")
-        if not (isinstance(d, (str, int)) and str(d).isdigit() and len(str(d)) == 4):
-            return True
-    return False
-
-
-def _fetch_one(request: dict, transport, attempts: int, timeout: float, pause: float,
-               backoff: dict) -> list[dict]:
-    rows = []
-    for attempt in range(1, attempts + 1):
-        page, failed = 1, None
-        while True:
-            at = dt.datetime.now(dt.timezone.utc)
-            rep = transport(request, page, attempt, timeout)
-            rows.append({"request_id": request["request_id"], "country_code": request["country_code"],
-                         "indicator_code": request["indicator_code"], "page": page, "attempt": attempt,
-                         "requested_at": at, "http_status": rep.status, "error": rep.error,
-                         "elapsed_ms": rep.elapsed_ms, "body": rep.body})
-            if rep.status is None:
-                failed = "timeout" if rep.error == "timeout" else "error"
-                break
-            if rep.status != 200 or not _parses(rep.body) or _has_bad_record(rep.body):
-                failed = "error"
-                break
-            if not _more_pages(rep.body, page):
-                break
-            page += 1
-        if failed is None:
-            break
-        if attempt < attempts:
-            time.sleep(backoff.get(failed, 0.0))
-    if pause:
-        time.sleep(pause)
-    return rows
-
-
-def fetch_responses(requests: DataFrame, transport=None, attempts: int = 3, timeout: float = 30.0,
-                    pause: float = 0.3, partitions: int | None = None,
-                    backoff: dict | None = None) -> DataFrame:
-    """Fetch every request of `requests` (with a `request_id` column) in parallel tasks.
-
-    Three attempts in total by default; a non-200 status, a timeout, a connection error, a
-    body that is not JSON or a bad record fails the attempt and is retried after a wait (2 s after a timeout,
-    1 s otherwise); pages are requested until the last one. Store the result before using it:
-    every action on the returned DataFrame fetches again.
+                return Reply(r["http_status"], r["body"], r["error"], 0)
+        return Reply(None, None, "connection error", 0)
+
+
+Transport = Callable[[dict, int, int, float], Reply]
+
+
+def make_calls(calls: DataFrame, transport: Transport, timeout: float = 30.0, pause: float = 0.3) -> DataFrame:
+    """Make one call per row, one after another in each task, and return the replies.
+
+    `calls` has request_id, country_code, indicator_code, page, attempt and not_before, the earliest time in
+    seconds; other columns reach the transport with them. Replies are handed over as they come, so a task's memory doesn't grow
+    with its calls. Every action on the result calls again: store it first.
+    """
+    ship_package(calls.sparkSession)
+    schema = pa.schema([("request_id", pa.int64()), ("country_code", pa.string()), ("indicator_code", pa.string()), ("page", pa.int32()), ("attempt", pa.int32()),
+                        ("requested_at", pa.timestamp("us", "UTC")), ("http_status", pa.int32()), ("error", pa.string()), ("elapsed_ms", pa.int32()), ("body", pa.string())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out, size, first = [], 0, True
+        for b in batches:
+            for i in range(b.num_rows):
+                call = b.slice(i, 1).to_pylist()[0]
+                wait = max(0.0 if first else pause, (call["not_before"] or 0.0) - time.time())
+                if wait > 0:
+                    time.sleep(wait)
+                first, at = False, dt.datetime.now(dt.timezone.utc)
+                reply = transport(call, call["page"], call["attempt"], timeout)
+                out.append({c: call[c] for c in schema.names[:5]} | {"requested_at": at, "http_status": reply.status, "error": reply.error,
+                                                                     "elapsed_ms": reply.elapsed_ms, "body": reply.body})
+                size += len(reply.body or "")
+                if len(out) >= _BATCH_ROWS or size >= _BATCH_CHARS:
+                    yield pa.RecordBatch.from_pylist(out, schema)
+                    out, size = [], 0
+        if out:
+            yield pa.RecordBatch.from_pylist(out, schema)
+
+    return calls.mapInArrow(run, ", ".join(c for c in RESPONSE_SCHEMA.split(", ") if not c.startswith(("response_id", "run_id"))))
+
+
+def calls_after(replies: DataFrame, attempts: int = 3, waits: dict[str, float] = WAITS) -> DataFrame:
+    """The calls that follow a round: request_id, page, attempt and not_before.
+
+    A full page is followed by the next one; a failed call by page 1 of a new attempt, up to `attempts`. A good last
+    page and a reply without data end the request.
+    """
+    pages = classify_pages(replies)
+    ended = F.unix_micros("requested_at") / 1e6 + F.col("elapsed_ms") / 1e3
+    full = shows("ok") & (F.col("_records") >= PAGE_SIZE)
+    again = ~shows("ok", "no_data") & (F.col("attempt") < attempts)
+    wait = F.when(full, 0.0).when(shows("timeout"), waits["timeout"]).otherwise(waits["other"])
+    return pages.where(full | again).select(
+        "request_id", F.when(full, F.col("page") + 1).otherwise(1).alias("page"),
+        F.when(full, F.col("attempt")).otherwise(F.col("attempt") + 1).alias("attempt"), (ended + wait).alias("not_before"))
+
+
+def fetch_responses(requests: DataFrame, folder: str, run_id: int, transport: Transport | None = None, attempts: int = 3,
+                    timeout: float = 30.0, pause: float = 0.3, waits: dict[str, float] = WAITS, partitions: int | None = None,
+                    first_request_id: int = 0, first_response_id: int = 0) -> DataFrame:
+    """Fetch every request of `requests` (country_code, indicator_code, url) and return all replies, as stored in `folder`.
+
+    Each request gets up to `attempts` attempts of one or more pages; a failed request doesn't stop the run. `partitions` caps
+    the calls made at the same time (by default one for each core). Called again with the same folder, the run goes on where it stopped: replies of complete
+    rounds are read, not fetched. Identifiers are unique, and no less than the given first ones.
     """
-    from panelkit.session import ship_package
-
-    ship_package(requests.sparkSession)
-    transport = transport or HttpTransport()
-    backoff = backoff if backoff is not None else {"timeout": 2.0, "error": 1.0}
-    if partitions:
-        requests = requests.repartition(partitions)
-
-    def run(batches):
-        for pdf in batches:
-            out = []
-            for req in pdf.to_dict("records"):
-                out.extend(_fetch_one(req, transport, attempts, timeout, pause, backoff))
-            cols = [c.split(" ")[0] for c in RESPONSE_SCHEMA.split(", ")]
-            yield pd.DataFrame(out, columns=cols)
-
-    return requests.mapInPandas(run, RESPONSE_SCHEMA)
+    spark, transport = requests.sparkSession, transport or HttpTransport()
+    requests = store_once(requests.withColumn("request_id", F.monotonically_increasing_id() + first_request_id), os.path.join(folder, "requests"))
+    calls, rounds = requests.withColumns({"page": F.lit(1), "attempt": F.lit(1), "not_before": F.lit(0.0)}), []
+    while True:
+        n = len(rounds)
+        replies = make_calls(calls.repartition(partitions or spark.sparkContext.defaultParallelism), transport, timeout, pause).withColumns({
+            "run_id": F.lit(run_id).cast("long"), "response_id": F.monotonically_increasing_id() + first_response_id})
+        path = os.path.join(folder, "replies", f"round={n}")
+        replies = store_once(replies.select(*[c.split()[0] for c in RESPONSE_SCHEMA.split(", ")]), path)
+        rounds.append(path)
+        following = store_once(calls_after(replies, attempts, waits), os.path.join(folder, "calls", f"round={n + 1}"))
+        if following.isEmpty():
+            return spark.read.schema(RESPONSE_SCHEMA).parquet(*rounds)
+        first_response_id = replies.agg(F.max("response_id")).first()[0] + 1
+        calls = requests.join(following, "request_id")
