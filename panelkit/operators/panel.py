@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from panelkit.functions.columns import measure_value, present
 from panelkit.functions.order_stats import competition_rank, competition_ranks, exact_median
@@ -172,6 +172,43 @@ def bloc_growth(vals: DataFrame, spec: PanelSpec = DEFAULT_SPEC, group: str = "b
     })
 
 
+# The questions that members of a group compete in: the column of `member_figures` and whether the highest or the lowest wins.
+MEMBER_QUESTIONS = {
+    "growth": "highest", "investment": "highest", "trade": "highest", "unemployment": "highest", "debt": "lowest", "shock": "lowest",
+    "investors": "highest", "potential": "highest",
+}
+
+
+def member_figures(panel: DataFrame, shock_year: int = 2020, spec: PanelSpec = DEFAULT_SPEC, group: str = "bloc") -> DataFrame:
+    """One row per member: mean growth, summed investment, growth in the shock year, and the latest known trade
+    balance, unemployment and debt. Missing and infinite values are left out."""
+    def known(measure: str) -> Column:
+        v = measure_value(measure, spec)
+        return F.when(F.abs(v) < float("inf"), v)
+
+    def latest(value: Column) -> Column:
+        return F.max_by(value, F.when(value.isNotNull(), F.col(spec.period)))
+
+    growth = known("gdp_growth_pct")
+    return panel.groupBy(group, spec.entity).agg(
+        F.avg(growth).alias("growth"), F.sum(known("fdi_inflows_usd")).alias("investment"),
+        latest(known("exports_usd") - known("imports_usd")).alias("trade"), latest(known("unemployment_pct")).alias("unemployment"),
+        latest(known("debt_pct_gdp")).alias("debt"), F.max(F.when(F.col(spec.period) == shock_year, growth)).alias("shock"))
+
+
+def leading_members(figures: DataFrame, questions: Mapping[str, str] = MEMBER_QUESTIONS, spec: PanelSpec = DEFAULT_SPEC,
+                    group: str = "bloc") -> DataFrame:
+    """For each group and question the member with the winning figure, and the figure; the smallest code wins ties.
+
+    All questions are unfolded into rows and answered by one aggregation, whose partial results leave at most one row per question
+    and group in each task. Members without a figure don't compete, and a question without any has no row.
+    """
+    long = figures.unpivot([group, spec.entity], list(questions), "question", "value").where("value is not null")
+    sign = F.when(F.col("question").isin(*[q for q, best in questions.items() if best == "highest"]), -1).otherwise(1)
+    first = F.min(F.struct((sign * F.col("value")).alias("order"), spec.entity, "value")).alias("first")
+    return long.groupBy(group, "question").agg(first).select(group, "question", f"first.{spec.entity}", "first.value")
+
+
 def share_of_total(vals: DataFrame, spec: PanelSpec = DEFAULT_SPEC, group: str = "bloc") -> DataFrame:
     """Each member's share of its group's total per period, and its rank inside the group.
 

@@ -36,6 +36,12 @@ INVESTOR_WEIGHTS = {
 def composite_score(panel: DataFrame, weights: Mapping[str, tuple[str, float]], start: int, end: int,
                     min_kpis: int = 3, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """country_code, kpis (used), score and rank (1 = best) over all scored economies."""
+    return competition_rank(unranked_score(panel, weights, start, end, min_kpis, spec), "score", ascending=False, name="rank")
+
+
+def unranked_score(panel: DataFrame, weights: Mapping[str, tuple[str, float]], start: int, end: int,
+                   min_kpis: int = 3, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """country_code, kpis (used) and score of each scored economy."""
     p = panel.where(F.col(spec.period).between(start, end))
     long = long_measures(p, list(weights), spec)
     means = long.groupBy(spec.entity, "measure").agg(F.avg("value").alias("mean"))
@@ -51,5 +57,4 @@ def composite_score(panel: DataFrame, weights: Mapping[str, tuple[str, float]],
     agg = z.groupBy(spec.entity).agg(
         F.count(F.lit(1)).cast("int").alias("kpis"),
         (F.sum(F.col("z") * F.col("w")) / F.sum("w")).alias("score"))
-    agg = agg.where(F.col("kpis") >= min_kpis)
-    return competition_rank(agg, "score", ascending=False, name="rank")
+    return agg.where(F.col("kpis") >= min_kpis)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from panelkit.functions.bounds import small_rows
 from panelkit.functions.columns import present
 from panelkit.operators import panel as pn
+from panelkit.operators import scores as sc
 from panelkit.sources.tables import Tables
 from panelkit.spec import DEFAULT_SPEC
 
@@ -111,6 +112,22 @@ def bloc_growth(spark: SparkSession, sf_dir: str, measure: str = "gdp_usd",
     return pn.bloc_growth(b.select(SPEC.entity, SPEC.period, "bloc", F.col(measure).alias("value")), SPEC)
 
 
+def bloc_answers(spark: SparkSession, sf_dir: str, start: int = SPEC.start, end: int = SPEC.end, score_start: int = 2015) -> DataFrame:
+    """The dashboard's nine questions for every bloc in one table: which member leads or lags on growth, investment, trade,
+    jobs, debt, the 2020 shock and outlook, and how much the bloc's own output changed."""
+    panel = _panel(spark, sf_dir)
+    figures = pn.member_figures(_bloc_panel(spark, sf_dir).where(F.col(SPEC.period).between(start, end)), spec=SPEC)
+    for question, weights in (("investors", sc.INVESTOR_WEIGHTS), ("potential", sc.GROWTH_WEIGHTS)):
+        score = sc.unranked_score(panel, weights, score_start, end, spec=SPEC)
+        figures = figures.join(score.select(SPEC.entity, F.col("score").alias(question)), SPEC.entity, "left")
+    names = Tables(spark, sf_dir).economies.select(F.col("code").alias(SPEC.entity), F.col("name").alias(SPEC.entity_name))
+    columns = ["bloc", "question", SPEC.entity, SPEC.entity_name, "value"]
+    change = bloc_growth(spark, sf_dir, start=start, end=end).where("pct_change is not null").select(
+        "bloc", F.lit("gdp_change").alias("question"), F.col("pct_change").alias("value"))
+    return pn.leading_members(figures, spec=SPEC).join(names, SPEC.entity, "left").select(*columns).unionByName(
+        change, allowMissingColumns=True)
+
+
 def growth_contribution(spark: SparkSession, sf_dir: str, measure: str = "gdp_usd",
                         start: int = SPEC.start, end: int = SPEC.end) -> DataFrame:
     """Each bloc member's part in the bloc's change of a measure between two years, with the

@@ -192,3 +192,11 @@ def test_growth_contribution_needs_both_ends_and_shares_ties(spark):
     assert out["XAA"].bloc_growth_pct == pytest.approx((95 / 65 - 1) * 100)
     assert (out["XAA"].rank, out["XBB"].rank, out["XCC"].rank) == (1, 1, 3)
     assert out["XEE"].contribution_pct is None and out["XEE"].bloc_growth_pct == 0.0
+
+
+def test_leading_members_ties_and_missing_figures(spark):
+    figures = spark.createDataFrame(
+        [("X", "B", 2.0, None), ("X", "A", 2.0, None), ("X", "C", None, None), ("Y", "D", -1.0, 3.0), ("Y", "E", -2.0, 1.0)],
+        "bloc string, country_code string, growth double, debt double")
+    got = pn.leading_members(figures, {"growth": "highest", "debt": "lowest"}).collect()
+    assert sorted(map(tuple, got)) == [("X", "growth", "A", 2.0), ("Y", "debt", "E", 1.0), ("Y", "growth", "D", -1.0)]
