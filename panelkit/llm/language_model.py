@@ -29,6 +29,7 @@ SMOOTHING = 0.5  # added to each word's count, and to that of all unknown words
 HELD_OUT = 10  # one of so many training documents teaches the weights
 _END = np.uint64(1)  # ends each text, and is the context of the next one's first word
 _SLICE_TOKENS = 2_000_000
+_TEXTS_AT_ONCE = 200
 _BUCKET_BYTES = 25_000_000
 _LEAST_BUCKETS = 24
 _LEVELS = 66  # of contexts: unseen, then powers of two of their frequency
@@ -57,14 +58,29 @@ def _tokens(text: str) -> np.ndarray:
     return np.append(word_hashes(text), _END)
 
 
+def _distinct(a: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values, and the place of each value among them, in half the memory of np.unique."""
+    order = np.argsort(a)
+    a = a[order]
+    first = np.ones(len(a), bool)
+    np.not_equal(a[1:], a[:-1], out=first[1:])
+    a = a[first]
+    at = np.empty(len(order), np.int32)
+    at[order] = np.cumsum(first, dtype=np.int32) - 1
+    return a, at
+
+
 def _pairs(words: np.ndarray, no: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted hashes of the distinct pairs of neighbours, and each token's pair. `no` numbers the tokens' words."""
-    before = np.concatenate([np.flatnonzero(words == _END)[:1], no[:-1]])
-    codes, at = np.unique(no * len(words) + before, return_inverse=True)
+    codes = no.astype(np.int64)
+    codes *= len(words)
+    codes[1:] += no[:-1]
+    codes[:1] += np.flatnonzero(words == _END)[:1]
+    codes, at = _distinct(codes)
     h = mixed(mixed(words[codes // len(words)]) + words[codes % len(words)] * _MIX)
-    order = np.argsort(h, kind="stable")
-    place = np.empty(len(order), np.int64)
-    place[order] = np.arange(len(order))
+    order = np.argsort(h)
+    place = np.empty(len(order), np.int32)
+    place[order] = np.arange(len(order), dtype=np.int32)
     return h[order], place[at]
 
 
@@ -86,7 +102,10 @@ def _slices(docs: DataFrame, buckets: int) -> DataFrame:
 
     def counted(no: int, docs: list, roles: list, tokens: list[np.ndarray]) -> pa.RecordBatch:
         sizes, role = np.array([len(t) for t in tokens]), np.array(roles, np.int8)
-        words, at = np.unique(np.concatenate(tokens), return_inverse=True)
+        every = np.concatenate(tokens)
+        tokens.clear()  # a slice's arrays are large, so none outlives its use
+        words, at = _distinct(every)
+        del every
         pairs, pair_at = _pairs(words, at)
         of = np.repeat(role, sizes)
         rows = [{"bucket": k, "slice": no} for k in range(buckets)]
@@ -107,7 +126,7 @@ def _slices(docs: DataFrame, buckets: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         no = TaskContext.get().partitionId() << 32
         ids, roles, tokens, size = [], [], [], 0
-        for b in batches:
+        for b in (b.slice(i, _TEXTS_AT_ONCE) for b in batches for i in range(0, b.num_rows, _TEXTS_AT_ONCE)):
             for doc_id, role, text in zip(*(b.column(i).to_pylist() for i in range(3))):
                 t = _tokens(text)
                 ids.append(doc_id)
@@ -130,11 +149,13 @@ def _totals(table: pa.Table) -> pa.Table:
     texts, counts = ([r for r in rows if (r["tokens"] is None) == missing] for missing in (False, True))
     out = [{"slice": r["slice"], "bucket": r["bucket"], "distinct_words": 0} for r in counts]
     for name in ("word", "pair") if counts else ():
-        parts = [np.cumsum(_numbers(r[f"{name}s"], np.uint64), dtype=np.uint64) for r in counts]
-        keys, at = np.unique(np.concatenate(parts), return_inverse=True)
+        parts = [np.cumsum(_numbers(r.pop(f"{name}s"), np.uint64), dtype=np.uint64) for r in counts]
         cuts = np.cumsum([len(p) for p in parts])[:-1]
+        parts = np.concatenate(parts)
+        keys, at = _distinct(parts)
+        del parts
         for kind in (f"{name}_n", f"{name}_taught"):
-            n = np.bincount(at, np.concatenate([_numbers(r[kind], np.int32) for r in counts]), len(keys)).astype(np.int64)
+            n = np.bincount(at, np.concatenate([_numbers(r.pop(kind), np.int32) for r in counts]), len(keys)).astype(np.int64)
             for row, own in zip(out, np.split(n[at], cuts)):
                 row[kind] = _packed(own)
             if kind == "word_n":

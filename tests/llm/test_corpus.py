@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import math
 import os
 import random
 import re
@@ -194,6 +195,18 @@ def test_language_model_beats_word_counts(spark):
     assert sum(r.score for r in got if not r.train) > sum(r.base_score for r in got if not r.train) + 100
 
 
+def test_word_counts_equal_plain_ones(docs, rows):
+    """Everything but the model's own score, over several slices and buckets."""
+    train = lambda d: d is not None and d % 3 != 0
+    tokens = [(d, [*_low(t), "\n"]) for d, t in rows]
+    counts = collections.Counter(w for d, ws in tokens if train(d) for w in ws)
+    total = sum(counts.values())
+    base = lambda ws: sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (len(counts) + 1))) for w in ws)
+    expected = sorted((str(d), train(d), len(ws), sum(counts[w] > 0 for w in ws), total, round(base(ws), 6)) for d, ws in tokens)
+    got = language_model.score(docs.withColumn("train", F.col("doc_id") % 3 != 0)).collect()
+    assert sorted((str(r.doc_id), r.train, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 6)) for r in got) == expected
+
+
 def test_every_word_is_a_context(spark):
     """Each of 35,000 words is followed by one of its own; the model prefers it to its neighbour's."""
     line = lambda i: " ".join(f"a{k} b{k}" for k in range(i * 100, i * 100 + 100))
