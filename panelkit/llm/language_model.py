@@ -35,6 +35,9 @@ _LEAST_BUCKETS = 24
 _LEVELS = 66  # of contexts: unseen, then powers of two of their frequency
 _BINS, _STEP, _ONE = 1200, 16, 1150  # of the ratio of both estimates, for learning: 16 to a power of two; the bin of 1
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_PAIR_BITS = np.uint64(2**64 - 2**8)  # of a pair's hash; with 10**12 different pairs, one in 65,000 shares its count with another
+_RATIO_BITS = np.uint32(2**32 - 2**11)  # of a stored ratio: four digits, while a text's score sums over all its tokens
+_HALF = np.uint32(2**10)  # rounds a ratio to these bits
 
 TEST, FIT, TEACH = 0, 1, 2  # documents that aren't counted, are counted, and are counted and teach the weights
 
@@ -77,7 +80,7 @@ def _pairs(words: np.ndarray, no: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     codes[1:] += no[:-1]
     codes[:1] += np.flatnonzero(words == _END)[:1]
     codes, at = _distinct(codes)
-    h = mixed(mixed(words[codes // len(words)]) + words[codes % len(words)] * _MIX)
+    h = mixed(mixed(words[codes // len(words)]) + words[codes % len(words)] * _MIX) & _PAIR_BITS
     order = np.argsort(h)
     place = np.empty(len(order), np.int32)
     place[order] = np.arange(len(order), dtype=np.int32)
@@ -196,7 +199,7 @@ def _facts(table: pa.Table) -> pa.Table:
     n = word_n[no]
     return pa.Table.from_pylist([{
         "docs": text["docs"], "roles": text["roles"], "sizes": text["sizes"], "known": np.bincount(doc, n > 0, len(sizes)).astype(np.int64).tobytes(),
-        "base": np.bincount(doc, np.log10(n + SMOOTHING), len(sizes)).tobytes(), "ratios": _packed(ratio.astype(np.float32)), "levels": _packed(level),
+        "base": np.bincount(doc, np.log10(n + SMOOTHING), len(sizes)).tobytes(), "ratios": _packed(ratio.astype(np.float32).view(np.uint32) + _HALF & _RATIO_BITS), "levels": _packed(level),
         "learned": np.stack([at, learned[at]]).tobytes(), "n_train": int(sizes[roles != TEST].sum()), "n_taught": len(teach),
         "distinct_words": sum(r["distinct_words"] for r in totals)}], _schema(_FACTS))
 
