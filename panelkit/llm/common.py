@@ -44,18 +44,16 @@ def text_key(name: str = "text") -> Column:
 
 
 def pick_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of `docs` whose (doc_id, text) is in `chosen`, once each.
+    """The rows of `docs` whose (doc_id, text) is in `chosen`, once each, as one column `row`.
 
     `chosen` holds doc_id, _key (`text_key`) and _rows, the number of rows of `docs` that share
     both; its other columns are added to the result. Rows stored twice are told apart by nothing,
-    so one of them is returned.
+    so one of them is returned. The columns of `docs` may have any name.
     """
     more = [c for c in chosen.columns if c not in ("doc_id", "_key", "_rows")]
-    cols = [*docs.columns, *more]
-    keyed = docs.withColumn("_key", text_key())
-    c = chosen.select(F.col("doc_id").alias("_id"), F.col("_key").alias("_chosen"), "_rows", *more)
-    hit = keyed.join(c, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_chosen")))
-    if chosen.where("_rows > 1").isEmpty():
-        return hit.select(*cols)
-    once = hit.where("_rows = 1").select(*cols)
-    return once.unionByName(hit.where("_rows > 1").dropDuplicates(["doc_id", "_key"]).select(*cols))
+    keyed = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), text_key().alias("key"))
+    c = chosen.select(F.col("doc_id").alias("chosen_id"), F.col("_key").alias("chosen_key"), "_rows", *more)
+    hit = keyed.join(c, F.col("id").eqNullSafe(F.col("chosen_id")) & (F.col("key") == F.col("chosen_key")))
+    if not chosen.where("_rows > 1").isEmpty():
+        hit = hit.where("_rows = 1").unionByName(hit.where("_rows > 1").dropDuplicates(["id", "key"]))
+    return hit.select("row", *more)

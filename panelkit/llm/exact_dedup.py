@@ -143,4 +143,4 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     same = rows.groupBy("doc_id", "_key").agg(F.count(F.lit(1)).alias("_rows"))
     twice = same.where("_rows > 1").select(F.col("doc_id").alias("_id"), F.col("_key").alias("_k"), "_rows")
     chosen = kept.join(twice, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_k")), "left")
-    return pick_rows(docs, store(chosen.select("doc_id", "_key", F.coalesce("_rows", F.lit(1)).alias("_rows")), "chosen"))
+    return pick_rows(docs, store(chosen.select("doc_id", "_key", F.coalesce("_rows", F.lit(1)).alias("_rows")), "chosen")).select("row.*")

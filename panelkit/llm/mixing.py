@@ -152,13 +152,12 @@ def mix(docs: DataFrame) -> DataFrame:
     same = sizes.groupBy("doc_id", "_key").agg(F.count(F.lit(1)).alias("_rows"))
     plan = store(passes.join(same, passes["doc_id"].eqNullSafe(same["doc_id"]) & (passes["_key"] == same["_key"]))
                  .select(passes["doc_id"], passes["_key"], "_passes", "_rows"), "mix-plan")
-    cols = docs.columns
-    rows = pick_rows(docs, plan)
-    rows = rows.withColumn("_runs", F.explode("_passes"))
-    words = F.regexp_extract_all("text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
-    cut = F.concat_ws("", F.flatten(F.transform("_runs", lambda r: F.slice(F.col("_words"), (r["from"] + 1).cast("int"), r["words"].cast("int")))))
-    rows = rows.withColumn("_words", F.when(F.size("_runs") > 0, words)).withColumn(
-        "text", F.when(F.size("_runs") > 0, F.rtrim(cut)).otherwise(F.col("text")))
-    if "n_chars" in cols:
-        rows = rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return rows.select(*cols)
+    rows = pick_rows(docs, plan).select("row", F.explode("_passes").alias("runs"))
+    words = F.regexp_extract_all(F.col("row.text"), F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
+    rows = rows.withColumn("words", F.when(F.size("runs") > 0, words))
+    cut = F.concat_ws("", F.flatten(F.transform("runs", lambda r: F.slice(F.col("words"), (r["from"] + 1).cast("int"), r["words"].cast("int")))))
+    rows = rows.select("row", F.when(F.size("runs") > 0, F.rtrim(cut)).otherwise(F.col("row.text")).alias("text"))
+    new = {"text": F.col("text")}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return rows.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])

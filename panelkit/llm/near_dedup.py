@@ -318,7 +318,7 @@ def _element_sets(docs: DataFrame, rows: DataFrame, nodes: DataFrame) -> DataFra
     one = rows.join(nodes, "node").groupBy("node").agg(F.min(F.struct("doc_id", "_key")).alias("d"))
     one = store(one.select("d.*", F.col("node").alias("_node")).withColumn("_rows", F.lit(1)), "set-owners")
     text = pick_rows(docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text")), one)
-    return store(text.select("text", "_node").mapInArrow(run, "node long, elements binary"), "element-sets")
+    return store(text.select("row.text", "_node").mapInArrow(run, "node long, elements binary"), "element-sets")
 
 
 def _links(docs: DataFrame, rows: DataFrame) -> DataFrame:
@@ -385,4 +385,4 @@ def drop_similar(docs: DataFrame) -> DataFrame:
     """`docs` with the document of the smallest doc_id from each group of similar ones."""
     g = group_similar(docs)
     kept = g.where(F.col("component_id").eqNullSafe(F.col("doc_id"))).groupBy("doc_id", "_key").agg(F.count(F.lit(1)).alias("_rows"))
-    return pick_rows(docs, store(kept, "kept"))
+    return pick_rows(docs, store(kept, "kept")).select("row.*")

@@ -110,7 +110,7 @@ def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The rows of `docs` that pass the base limits and every rule, with their own columns."""
-    inner = docs.select(F.struct(*docs.columns).alias("_row"), F.lit(0).alias("doc_id"), F.col("text"))
+    inner = docs.select(F.struct("*").alias("_row"), F.lit(0).alias("doc_id"), F.col("text"))
     m = measures(inner)
     ok = (F.col("n_words") >= MIN_WORDS) & (F.col("n_repeat_words") * 100 <= F.col("n_words") * MAX_REPEATED_PERCENT)
     for r in rules:
