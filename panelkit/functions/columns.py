@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, functions as F
 
 from panelkit.spec import DEFAULT_SPEC, PanelSpec
@@ -38,3 +40,13 @@ def present(measure: str, spec: PanelSpec = DEFAULT_SPEC) -> Column:
 def measure_value(measure: str, spec: PanelSpec = DEFAULT_SPEC) -> Column:
     """The measure with missing values (NULL, and filler zeros) turned into NULL."""
     return F.when(present(measure, spec), F.col(measure))
+
+
+def fetch_order(at: str | Column = "fetched_at", number: str | Column = "obs_id") -> Column:
+    """One number that orders records by fetch time, then by their own number (neither is negative).
+
+    Aggregations keep the least key of each cell. Unlike a struct, a fixed-width number can be updated in place, so Spark
+    aggregates by hash and doesn't sort the rows.
+    """
+    micros = F.unix_micros(col(at)).cast("decimal(17,0)")
+    return micros * F.lit(Decimal(10**19)) + col(number).cast("decimal(19,0)")

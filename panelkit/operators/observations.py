@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, functions as F
 
 from panelkit.functions.bounds import broadcast_if_small
-from panelkit.functions.columns import is_number, norm_code
+from panelkit.functions.columns import fetch_order, is_number, norm_code
 from panelkit.spec import DEFAULT_SPEC, PanelSpec
 
 RULES = ("missing_code", "unknown_entity", "unknown_indicator", "year_out_of_range", "missing_value")
@@ -49,11 +49,12 @@ def usable(obs: DataFrame, indicators: DataFrame, spec: PanelSpec = DEFAULT_SPEC
 
 def first_order():
     """Arrival order of a record: earliest fetch first, then the smaller obs_id."""
-    return F.struct(F.col("fetched_at"), F.col("obs_id"))
+    return fetch_order()
 
 
 def last_order():
-    return F.struct(F.col("fetched_at"), F.col("obs_id"))
+    """The same order, for the latest record of a cell."""
+    return fetch_order()
 
 
 def validate(obs: DataFrame, economies: DataFrame, indicators: DataFrame,
@@ -170,9 +171,8 @@ def latest_vintage(obs: DataFrame, indicators: DataFrame, spec: PanelSpec = DEFA
     """Every cell's most recently fetched value (latest fetched_at, then largest obs_id)."""
     u = usable(obs, indicators, spec)
     cell = ["country_code", "indicator_code", "year"]
-    latest = F.max_by(F.struct("value", "fetched_at", "run_id"), last_order())
-    return (u.groupBy(*cell).agg(latest.alias("_v"))
-             .select(*cell, "_v.value", "_v.fetched_at", "_v.run_id"))
+    u = u.withColumn("_order", last_order())
+    return u.groupBy(*cell).agg(*[F.max_by(c, "_order").alias(c) for c in ("value", "fetched_at", "run_id")])
 
 
 def first_values(obs: DataFrame, indicators: DataFrame, spec: PanelSpec = DEFAULT_SPEC,
@@ -180,8 +180,8 @@ def first_values(obs: DataFrame, indicators: DataFrame, spec: PanelSpec = DEFAUL
     """Every cell's first usable value (earliest fetched_at, then smallest obs_id), with its obs_id."""
     u = usable(obs, indicators, spec, wide_only=wide_only)
     cell = ["country_code", "indicator_code", "year"]
-    first = F.min_by(F.struct("value", "obs_id"), first_order())
-    return u.groupBy(*cell).agg(first.alias("_v")).select(*cell, "_v.value", "_v.obs_id")
+    u = u.withColumn("_order", first_order())
+    return u.groupBy(*cell).agg(F.min_by("value", "_order").alias("value"), F.min_by("obs_id", "_order").alias("obs_id"))
 
 
 def name_variants(obs: DataFrame, economies: DataFrame) -> DataFrame:

@@ -200,3 +200,9 @@ def test_leading_members_ties_and_missing_figures(spark):
         "bloc string, country_code string, growth double, debt double")
     got = pn.leading_members(figures, {"growth": "highest", "debt": "lowest"}).collect()
     assert sorted(map(tuple, got)) == [("X", "growth", "A", 2.0), ("Y", "debt", "E", 1.0), ("Y", "growth", "D", -1.0)]
+
+
+def test_pivot_aggregates_by_hash(spark):
+    long = spark.createDataFrame([("A", 2000, "G", 1.0, dt.datetime(2024, 1, 1), 5)], "country_code string, year int, code string, value double, fetched_at timestamp, obs_id long")
+    plan = pivot_first(long, ["country_code", "year"], "code", "value", ob.first_order(), [("G", "gdp")])._jdf.queryExecution().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
