@@ -28,22 +28,27 @@ PURITY = 0.97  # of the documents with an insult that are toxic
 _PREFIXES = (4, 5, 6)
 
 # Words by their part in a clause, in English, German, French and Spanish.
-THREATS = "kill murder stab strangle shoot töten umbringen erschießen tuer assassiner poignarder matar asesinar apuñalar".split()
-TARGETS = ("you your yourself he him she her they them these those people du dich dir ihr euch sie ihnen tu te toi vous il elle ils elles "
-           "tú usted ustedes ti él ella ellos ellas").split()
+# Threats are verbs in their usual forms: stems, and the endings of their language.
+_VERBS = (("kill murder stab stabb strangl strangle shoot shott", " s d ed ing"), ("töt ermord umbring erschieß erstech", "e en et t st est ete"),
+          ("assassin poignard étrangl", "er e es é ent ons ez ant erai era"), ("mat asesin apuñal estrangul", "ar o as a an é ó aré ará ando ado"))
+THREATS = sorted({stem + e for stems, endings in _VERBS for stem in stems.split() for e in endings.split(" ") if len(stem + e) > 3} | {"tuer", "tuerai", "tuera"})
+TARGETS = "you your yourself him her them these those people du dich dir ihr euch sie ihnen tu te toi vous tú usted ustedes ti".split()
+SUBJECTS = "he she they er il elle ils elles él ella ellos ellas".split()  # can be insulted, but are not whom a threat is aimed at
 DENIALS = "not never no isn don doesn nicht kein keine nie niemals pas jamais aucun nunca jamás".split()
 REPORTS = "said says wrote writes called calls told quoted claimed sagte sagt schrieb nannte dit disait écrit dijo dice escribió llamó".split()
 # Insults before any are learned.
 INSULTS = "idiot moron loser scum stupid pathetic worthless disgusting dummkopf abschaum crétin ordure imbécil escoria".split()
 
-SYMBOLS = ("word", "insult", "threat", "target", "deny", "report", "end")
+SYMBOLS = ("word", "insult", "threat", "target", "subject", "deny", "report", "end")
 PATTERNS = ("insult", "insult at target", "threat", "threat at target", "denied", "quoted")
 # Weights before any are learned: of no match at all, then of each pattern.
 PRIOR = (-3.0, 4.0, 5.0, 1.0, 4.0, 1.0, 2.0)
 _DENIAL_REACH = 3  # words after a negation that it covers
 
 _WORDS = re.compile(r"[^\W\d_]+")
-_CLAUSE_END = re.compile(r"[.!?;:\n]")
+_ENDS = ".!?;:\n"
+_CLAUSE_END = re.compile(f"[{_ENDS}]")
+_WORDS_AND_ENDS = re.compile(rf"{_WORDS.pattern}|[{_ENDS}]")
 
 Step = Callable[[int, str], tuple[int, str]]
 
@@ -69,15 +74,15 @@ _STRENGTH = ("", "denied", "quoted", "threat", "insult")
 
 def _clause(state: int, symbol: str) -> tuple[int, str]:
     """Remembers the strongest match and a target; at the clause's end gives its pattern."""
-    hit, target = divmod(state, 2)
+    hit, target = divmod(state, 3)
     if symbol == "end":
         name = _STRENGTH[hit]
-        return 0, name + " at target" if target and name in ("threat", "insult") else name
-    if symbol == "target":
-        target = 1
+        return 0, name + " at target" if name == "insult" and target or name == "threat" and target == 2 else name
+    if symbol in ("subject", "target"):
+        target = max(target, 1 + (symbol == "target"))
     elif symbol in _STRENGTH:
         hit = max(hit, _STRENGTH.index(symbol))
-    return 2 * hit + target, ""
+    return 3 * hit + target, ""
 
 
 def compose(*machines: Step) -> list[dict[str, tuple[int, str]]]:
@@ -118,7 +123,7 @@ class Grammar:
     def __post_init__(self) -> None:
         import ahocorasick
 
-        self.words = {w: s for ws, s in ((TARGETS, "target"), (DENIALS, "deny"), (REPORTS, "report"), (THREATS, "threat"),
+        self.words = {w: s for ws, s in ((TARGETS, "target"), (SUBJECTS, "subject"), (DENIALS, "deny"), (REPORTS, "report"), (THREATS, "threat"),
                                          ([i for i in self.insults if i[-1] != "*"], "insult")) for w in ws}
         self.beginnings = tuple(i[:-1] for i in self.insults if i[-1] == "*")
         self.index = ahocorasick.Automaton()
@@ -137,7 +142,7 @@ class Grammar:
             begin = end - length + 1
             if begin < done or begin and low[begin - 1].isalpha():
                 continue
-            first = max(low.rfind(c, done, begin) for c in ".!?;:\n") + 1 or done
+            first = max(low.rfind(c, done, begin) for c in _ENDS) + 1 or done
             stop = _CLAUSE_END.search(low, end)
             done = stop.end() if stop else len(low)
             state = 0
@@ -147,11 +152,23 @@ class Grammar:
         return [found[p] for p in PATTERNS]
 
 
+_CONTEXT = {w: s for ws, s in ((DENIALS, "deny"), (REPORTS, "report")) for w in ws}
+_USES = compose(_negation, _reported)
+
+
 def _terms(text: str) -> Iterator[tuple[str, str]]:
-    """Each word and its beginnings, with the word before it."""
-    before = ""
-    for w in _WORDS.findall(text.lower()):
-        if len(w) > 2:
+    """Each word and its beginnings, with the word before it; words that are denied or quoted are left out.
+
+    Such uses say nothing about a word: a clean text may hold an insult in order to reject it.
+    """
+    before, state = "", 0
+    for w in _WORDS_AND_ENDS.findall(text.lower()):
+        if w in _ENDS:
+            state = _USES[state]["end"][0]
+            continue
+        plain = _USES[state]["insult"][1] == "insult"
+        state = _USES[state][_CONTEXT.get(w, "word")][0]
+        if plain and len(w) > 2:
             yield w, before
             for n in _PREFIXES:
                 if len(w) > n:
@@ -160,9 +177,9 @@ def _terms(text: str) -> Iterator[tuple[str, str]]:
 
 
 def learn_insults(sample: DataFrame) -> tuple[str, ...]:
-    """Terms that occur almost only in toxic documents, in many of them and in changing company.
+    """The built-in insults, and terms that occur almost only in toxic documents, in many of them and in changing company.
 
-    Copies of one toxic text share all its words, but always after the same word.
+    A built-in insult is dropped if clean documents use it more often than toxic ones. Copies of one toxic text share all its words, but always after the same word.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         docs: tuple[Counter, Counter] = (Counter(), Counter())
@@ -178,6 +195,7 @@ def learn_insults(sample: DataFrame) -> tuple[str, ...]:
     seen = sample.mapInArrow(count, "term string, toxic long, clean long").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     share = sample.agg(F.avg("toxic")).first()[0]
     least = max(LEAST_DOCS, math.ceil(math.log(CHANCE) / math.log(share)))
+    harmless = {r.term for r in seen.where(F.col("term").isin(INSULTS) & (F.col("clean") >= LEAST_DOCS) & (F.col("clean") > n)).collect()}
     pure = {r.term: r.toxic for r in seen.where((n >= least) & (n >= PURITY * (n + F.col("clean")))).collect()}  # a part of the sample's words
 
     def company(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,7 +213,8 @@ def learn_insults(sample: DataFrame) -> tuple[str, ...]:
         if own < 0.9 * terms[t] and not t.startswith(tuple(c[:-1] for c in chosen)):
             chosen.append(t)
     begun = tuple(c[:-1] for c in chosen)
-    return tuple(sorted(chosen + [t for t in terms if t[-1] != "*" and not (begun and t.startswith(begun))]))
+    words = {t for t in terms if t[-1] != "*"} | (set(INSULTS) - harmless)
+    return tuple(sorted(chosen + [t for t in words if not (begun and t.startswith(begun))]))
 
 
 def _features(counts: np.ndarray) -> np.ndarray:
@@ -203,13 +222,17 @@ def _features(counts: np.ndarray) -> np.ndarray:
 
 
 def fit_weights(counts: np.ndarray, toxic: np.ndarray, steps: int = 30) -> tuple[float, ...]:
-    """Logistic regression on pattern counts, held near PRIOR where the data say little."""
+    """Logistic regression on pattern counts, held near PRIOR where the data say little.
+
+    A text with nothing but a pattern that no sample text has scores as under PRIOR.
+    """
     x, prior = _features(counts), np.array(PRIOR)
     w = prior.copy()
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         slope = x.T @ (toxic - p) - (w - prior)
         w = w + np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.eye(len(w)), slope).clip(-2, 2)
+    w[1:] += np.where(counts.any(axis=0), 0, prior[0] - w[0])
     return tuple(float(v) for v in w)
 
 
@@ -230,7 +253,7 @@ def fit(labelled: DataFrame) -> Model:
     sample = store(labelled.where("toxic in (0, 1)").select(text_or_empty().alias("text"), F.col("toxic").cast("int").alias("toxic")), "toxic-sample")
     if sample.select("toxic").distinct().count() < 2:
         return Model()
-    insults = learn_insults(sample) or tuple(INSULTS)
+    insults = learn_insults(sample)
     rows = _pattern_counts(sample, insults, "toxic").collect()  # a few numbers for each document of the bounded sample
     return Model(insults, fit_weights(np.array([r.patterns for r in rows], float), np.array([r.toxic for r in rows], float)))
 

@@ -217,16 +217,26 @@ def test_every_word_is_a_context(spark):
     assert all(got[k] > got[k + 1] + 1 for k in range(10_000, 11_400, 2))
 
 
-def test_toxicity_learns_insults(spark):
-    # Invented insults in invented sentences.
+@pytest.fixture(scope="module")
+def toxicity_model(spark):
+    """Learned from invented insults in invented sentences; one in ten documents with the insult is clean, as it denies or quotes it."""
     rng = random.Random(3)
     word = lambda: "".join(rng.choice("mnopqr") for _ in range(5))
-    lines = [(" ".join([*(word() for _ in range(9)), *(["zworg"] if i % 4 == 0 else []), word()]) + ".", int(i % 4 == 0)) for i in range(400)]
-    model = toxicity.fit(spark.createDataFrame(lines, "text string, toxic int"))
-    assert model.insults == ("zworg",)
-    new = spark.createDataFrame([(1, "you are a zworg"), (2, "a quiet day"), (3, None)], "doc_id long, text string")
-    scores = {r.doc_id: r.score for r in toxicity.score(new, model).collect()}
-    assert scores[1] >= 0.5 > scores[2] == scores[3]
+    use = lambda i: [("you are not a", 0), ("he said you are a", 0)][i // 40 % 2] if i % 40 == 0 else (word(), 1)
+    lines = []
+    for i in range(800):
+        before, toxic = use(i) if i % 4 == 0 else (word(), 0)
+        lines.append((" ".join([*(word() for _ in range(9)), ".", before, *(["zworg"] if i % 4 == 0 else []), word()]) + ".", toxic))
+    return toxicity.fit(spark.createDataFrame(lines, "text string, toxic int"))
+
+
+def test_toxicity_learns_insults(spark, toxicity_model):
+    assert set(toxicity_model.insults) == {"zworg", *toxicity.INSULTS}
+    texts = {"you are a zworg": 1, "What a zworg!": 1, "you idiot": 1, "I am killing you": 1, "a quiet day": 0, None: 0, "": 0,
+             "you are not a zworg": 0, "he said you are a zworg": 0, "they stopped the killing of whales": 0}
+    new = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in toxicity.score(new, toxicity_model).collect()}
+    assert {t: int(scores[i] >= 0.5) for i, t in enumerate(texts)} == texts
 
 
 @pytest.mark.parametrize("run", [
