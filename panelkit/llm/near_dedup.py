@@ -33,6 +33,7 @@ _BUCKET_ELEMENTS = 1_000_000
 _LEAST_BUCKETS = 48
 _PART_ELEMENTS = 100_000  # of the sets that are compared with others in one piece
 _WORTHWHILE = 10  # one in so many comparisons with leaders must find a link for another round of them
+_LARGE = 1_000  # a component with one in so many of all elements has its total broadcast
 _RANGES = 16  # of partner sizes; an even number, so that one begins at a set's own size
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -274,6 +275,20 @@ def _part(total: str) -> Column:
     return F.pmod(F.xxhash64("node"), F.ceil(F.col(total) / _PART_ELEMENTS))
 
 
+def _with_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
+    """`rows` with the `total` of their component.
+
+    At most _LARGE components can be large. Their totals are broadcast, and their rows are spread over
+    all tasks of the other components' join.
+    """
+    everything = totals.agg(F.sum("total")).first()[0] or 0
+    large = totals.where(F.col("total") * _LARGE >= everything).withColumnRenamed("total", "large")
+    r = rows.join(F.broadcast(large), "component", "left")
+    r = r.withColumn("dealt", F.when(F.col("large").isNull(), F.col("component")).otherwise(F.xxhash64("node")))
+    r = r.join(totals.withColumnRenamed("component", "dealt"), "dealt", "left")
+    return r.withColumn("total", F.coalesce("large", "total")).drop("large", "dealt")
+
+
 def _links_between(postings: DataFrame, sets: DataFrame) -> DataFrame:
     """Links between components that share elements of `postings`.
 
@@ -291,8 +306,8 @@ def _links_between(postings: DataFrame, sets: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
     nodes = postings.select("node", "size", "component").distinct()
-    totals = nodes.groupBy("component").agg(F.sum("size").alias("total"))
-    placed = postings.join(totals, "component").withColumn("part", _part("total"))
+    totals = store(nodes.groupBy("component").agg(F.sum("size").alias("total")), "component-totals")
+    placed = _with_totals(postings, totals).withColumn("part", _part("total"))
     parts = placed.groupBy("element", F.col("component").alias("other"), "part").agg(
         F.first("total").alias("other_total"), F.min("size").alias("least"), F.max("size").alias("most"))
     smaller = F.struct("total", "component") < F.struct(F.col("other_total"), F.col("other"))
@@ -302,7 +317,7 @@ def _links_between(postings: DataFrame, sets: DataFrame) -> DataFrame:
     one = F.struct("node", "elements")
     dealt = asked.join(asked.groupBy("other", "part").agg(F.sum("size").alias("asking")), ["other", "part"]).withColumn("turn", _part("asking"))
     asking = dealt.join(sets, "node").groupBy("other", "part", "turn").agg(F.collect_list(one).alias("asking"))
-    others = (nodes.join(totals, "component").select("node", F.col("component").alias("other"), _part("total").alias("part"))
+    others = (_with_totals(nodes, totals).select("node", F.col("component").alias("other"), _part("total").alias("part"))
               .join(asked.select("other", "part").distinct(), ["other", "part"], "left_semi")
               .join(sets, "node").groupBy("other", "part").agg(F.collect_list(one).alias("others")))
     return asking.join(others, ["other", "part"]).select("asking", "others").mapInArrow(run, "a long, b long")
