@@ -6,6 +6,10 @@ stands. Sorting the phrases by trigger, content and place in the corpus gives th
 phrases, the parse (where each occurs) and each phrase's first occurrence. All later ones are repeats in
 full. Distinct phrases with one trigger may still share strings: only these are sorted string by string,
 which finds the exact ends of each repeated passage.
+
+A passage may stand in a large part of all documents. Each batch of documents therefore settles its own
+repeats and sends on only its first occurrence of anything. Where a trigger has many distinct phrases, as at the
+edges of such a passage, their strings are dealt by content, not by trigger, so they don't meet in one task.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from panelkit.llm.common import store, text_key, text_or_empty
@@ -25,7 +30,8 @@ from panelkit.session import ship_package
 LENGTH = 100  # bytes
 TRIGGER = 24
 _PLACES = LENGTH - TRIGGER + 1  # of a trigger in a string
-_POSITION_BITS = np.uint64(28)
+_POSITION_BITS = np.uint64(32)  # a text has less than 2 GiB
+_MANY = 1_000  # distinct phrases of one trigger that are compared in one task
 _BUCKET_BYTES = 25_000_000
 _LEAST_BUCKETS = 48
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -43,17 +49,48 @@ def _bucket_of(h: np.ndarray, buckets: int) -> np.ndarray:
     return ((h.astype(np.uint64) * _MIX >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
 
 
-def _packed(bucket: np.ndarray, buckets: int, columns: dict[str, np.ndarray], **fixed) -> pa.Table | None:
+def _starts(*columns: np.ndarray) -> np.ndarray:
+    """Marks the rows that differ from the one before in any column, and the first row."""
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
+    return new
+
+
+def _packed(bucket: np.ndarray, buckets: int, columns: dict[str, np.ndarray]) -> pa.Table:
     """One row per bucket with the bytes of its part of each column."""
     order = np.argsort(bucket, kind="stable")
     cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
     full = np.flatnonzero(np.diff(cuts))
-    if not len(full):
-        return None
     parts = [order[cuts[k]:cuts[k + 1]] for k in full]
-    t = {"bucket": pa.array(full, pa.int32())}
-    t |= {n: pa.array([v] * len(full), pa.int32()) for n, v in fixed.items()}
-    return pa.table(t | {n: pa.array([_bytes(c[p]) for p in parts], pa.binary()) for n, c in columns.items()})
+    return pa.table({"bucket": pa.array(full, pa.int32())} | {n: pa.array([_bytes(c[p]) for p in parts], pa.binary()) for n, c in columns.items()})
+
+
+def _spans(node: np.ndarray, first: np.ndarray, end: np.ndarray, buckets: int) -> pa.Table:
+    """Repeated spans packed by document, those of one document merged where they touch. No span may hold another."""
+    order = np.lexsort((first, node))
+    node, first, end = node[order], first[order], end[order]
+    new = np.ones(len(node), bool)
+    new[1:] = (node[1:] != node[:-1]) | (first[1:] > end[:-1])
+    starts = np.flatnonzero(new)
+    last = np.append(starts[1:], len(node))[:len(starts)] - 1
+    return _packed(_bucket_of(node[starts], buckets), buckets,
+                   {"nodes": node[starts], "firsts": first[starts].astype(np.int32), "ends": end[last].astype(np.int32)})
+
+
+def _names(ddl: str) -> list[str]:
+    return [c.split()[0] for c in ddl.split(", ")]
+
+
+def _rows(ddl: str, *parts: pa.Table) -> pa.Table:
+    """The parts one below the other; a column that a part lacks is NULL there."""
+    schema = pa.schema([(n, pa.int32() if n == "bucket" else pa.binary()) for n in _names(ddl)])
+    return pa.concat_tables([schema.empty_table(), *parts], promote_options="default")
+
+
+def _settled(table: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """The spans among the rows, which only pass through, and the other rows."""
+    is_span = pc.is_valid(table["ends"])
+    return table.filter(is_span).select(_names(_SPANS)), table.filter(pc.invert(is_span))
 
 
 def phrases(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray] | None:
@@ -79,138 +116,167 @@ def phrases(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
     return h[trigger[first]], range_hash(sums, first, first + strings + (LENGTH - 1)) + place.astype(np.uint64), first, strings, place
 
 
-_PHRASES = "bucket int, docs binary, nodes binary, counts binary, triggers binary, contents binary, firsts binary, strings binary, places binary"
-_FOUND = "bucket int, compare int, docs binary, nodes binary, firsts binary, strings binary, places binary, triggers binary"
-_SPANS = "bucket int, nodes binary, begins binary, ends binary"
+_PHRASES = "bucket int, docs binary, nodes binary, counts binary, triggers binary, contents binary, firsts binary, strings binary, places binary, ends binary"
+_FOUND = "bucket int, docs binary, nodes binary, firsts binary, strings binary, places binary, triggers binary, many binary, ends binary"
+_SPANS = "bucket int, nodes binary, firsts binary, ends binary"
 
 
 def _parse(docs: DataFrame, buckets: int) -> DataFrame:
-    """The phrases of all texts, packed by trigger."""
+    """The phrases of all texts, packed by trigger. Those that stand earlier in the same batch are spans already."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
+            ids, nodes, texts = b.column(0).to_numpy(), b.column(1).to_numpy(), b.column(2)
+            order = np.lexsort((nodes, ids))
             own, parts = [], []
-            for i, t in enumerate(b.column(2).to_pylist()):
-                p = phrases(t.encode("utf-8", "surrogatepass"))
+            for i in order[_starts(nodes[order])].tolist():  # in the order of the corpus; rows stored twice are one document
+                p = phrases(texts[i].as_py().encode("utf-8", "surrogatepass"))
                 if p:
                     own.append(i)
                     parts.append(p)
             if not parts:
                 continue
             trigger, content, first, strings, place = (np.concatenate([p[k] for p in parts]) for k in range(5))
-            ids, nodes = b.column(0).to_numpy()[own], b.column(1).to_numpy()[own]
+            ids, nodes = ids[own], nodes[own]
             of = np.repeat(np.arange(len(own)), [len(p[0]) for p in parts])
-            bucket = _bucket_of(trigger, buckets)
-            order = np.argsort(bucket, kind="stable")
-            cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+            again = np.ones(len(of), bool)
+            again[np.unique(content, return_index=True)[1]] = False
+            spans = _spans(nodes[of[again]], first[again], (first + strings + LENGTH - 1)[again], buckets)
+
+            sent = np.flatnonzero(~again)
+            bucket = _bucket_of(trigger[sent], buckets)
+            by = np.argsort(bucket, kind="stable")
+            cuts = np.searchsorted(bucket[by], np.arange(buckets + 1))
             rows = []
-            for k in range(buckets):
-                p = order[cuts[k]:cuts[k + 1]]
-                if len(p):
-                    who, counts = np.unique(of[p], return_counts=True)
-                    rows.append((k, *map(_bytes, (ids[who], nodes[who], counts.astype(np.int32), trigger[p], content[p], first[p].astype(np.int32),
-                                                  strings[p].astype(np.uint8), place[p].astype(np.uint8)))))
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int32() if i == 0 else pa.binary()) for i, c in enumerate(zip(*rows))],
-                                             names=[c.split()[0] for c in _PHRASES.split(", ")])
+            for k in np.flatnonzero(np.diff(cuts)).tolist():
+                p = sent[by[cuts[k]:cuts[k + 1]]]
+                who, counts = np.unique(of[p], return_counts=True)
+                rows.append((k, *map(_bytes, (ids[who], nodes[who], counts.astype(np.int32), trigger[p], content[p], first[p].astype(np.int32),
+                                              strings[p].astype(np.uint8), place[p].astype(np.uint8)))))
+            found = pa.table([pa.array(c, pa.int32() if i == 0 else pa.binary()) for i, c in enumerate(zip(*rows))], names=_names(_PHRASES)[:-1])
+            yield from _rows(_PHRASES, found, spans).to_batches()
 
     return docs.select("doc_id", "node", "text").mapInArrow(run, _PHRASES)
 
 
 def _sorted_phrases(buckets: int):
-    """For one range of triggers: later occurrences of each phrase, and distinct phrases to be compared."""
+    """For one range of triggers: later occurrences of each phrase as spans, and distinct phrases to be compared."""
     def run(table: pa.Table) -> pa.Table:
+        spans, table = _settled(table)
         counts = _joined(table, "counts", np.int32)
         doc, node = (np.repeat(_joined(table, n, np.int64), counts) for n in ("docs", "nodes"))
         trigger, content = _joined(table, "triggers", np.uint64), _joined(table, "contents", np.uint64)
         first, strings, place = _joined(table, "firsts", np.int32), _joined(table, "strings", np.uint8), _joined(table, "places", np.uint8)
         order = np.lexsort((first, node, doc, content, trigger))
-        trigger, content, owner, at = trigger[order], content[order], node[order], first[order]
         # Rows stored twice are one document.
-        same = (trigger[1:] == trigger[:-1]) & (content[1:] == content[:-1])
-        row_again = np.concatenate([[False], same & (owner[1:] == owner[:-1]) & (at[1:] == at[:-1])])
-        order, trigger, content = order[~row_again], trigger[~row_again], content[~row_again]
-        new_trigger = np.concatenate([[True], trigger[1:] != trigger[:-1]])
-        new_phrase = new_trigger | np.concatenate([[True], content[1:] != content[:-1]])
+        order = order[_starts(trigger[order], content[order], node[order], first[order])]
+        new_trigger = _starts(trigger[order])
+        new_phrase = _starts(trigger[order], content[order])
         group = np.cumsum(new_trigger) - 1
         distinct = np.bincount(group, new_phrase)[group]
-        out = []
-        for compare, chosen in ((0, ~new_phrase), (1, new_phrase & (distinct > 1))):
-            p = order[chosen]
-            t = _packed(_bucket_of(node[p], buckets), buckets, {
-                "docs": doc[p], "nodes": node[p], "firsts": first[p], "strings": strings[p], "places": place[p],
-                "triggers": trigger[chosen]}, compare=compare)
-            if t is not None:
-                out.append(t)
-        empty = {c.split()[0]: pa.array([], pa.int32() if c.endswith("int") else pa.binary()) for c in _FOUND.split(", ")}
-        return pa.concat_tables(out) if out else pa.table(empty)
+        p = order[~new_phrase]
+        repeats = _spans(node[p], first[p], first[p] + strings[p] + np.int32(LENGTH - 1), buckets)
+        compared = new_phrase & (distinct > 1)
+        p = order[compared]
+        asked = _packed(_bucket_of(node[p], buckets), buckets, {
+            "docs": doc[p], "nodes": node[p], "firsts": first[p], "strings": strings[p], "places": place[p],
+            "triggers": trigger[p], "many": (distinct[compared] > _MANY).astype(np.uint8)})
+        return _rows(_FOUND, spans, repeats, asked)
 
     return run
 
 
+_QUESTIONS = "node long, first_doc long, firsts binary, strings binary, places binary, triggers binary, many binary"
+_KINDS = {"firsts": np.int32, "strings": np.uint8, "places": np.uint8, "triggers": np.uint64, "many": np.uint8}
+
+
 def _questions(table: pa.Table) -> pa.Table:
-    """The phrases to be compared, one row per document."""
+    """The phrases to be compared, one row per document, in the order of its text."""
     doc, node = _joined(table, "docs", np.int64), _joined(table, "nodes", np.int64)
-    order = np.argsort(node, kind="stable")
-    cuts = np.flatnonzero(np.concatenate([[True], node[order][1:] != node[order][:-1]]))
+    columns = {n: _joined(table, n, k) for n, k in _KINDS.items()}
+    order = np.lexsort((columns["firsts"], node))
+    cuts = np.flatnonzero(_starts(node[order]))
     parts = np.split(order, cuts[1:])
-    columns = [_joined(table, n, k) for n, k in (("firsts", np.int32), ("strings", np.uint8), ("places", np.uint8), ("triggers", np.uint64))]
-    return pa.table([pa.array(node[order][cuts]), pa.array(doc[order][cuts]), *[pa.array([_bytes(c[p]) for p in parts], pa.binary()) for c in columns]],
-                    names=["node", "first_doc", "firsts", "strings", "places", "triggers"])
+    return pa.table([pa.array(node[order][cuts]), pa.array(doc[order][cuts]), *[pa.array([_bytes(c[p]) for p in parts], pa.binary()) for c in columns.values()]],
+                    names=_names(_QUESTIONS))
+
 
+_CONTENTS = "bucket int, docs binary, nodes binary, firsts binary, strings binary, places binary, triggers binary, data binary, ends binary"
 
-_QUESTIONS = "node long, first_doc long, firsts binary, strings binary, places binary, triggers binary"
-_CONTENTS = "bucket int, docs binary, nodes binary, firsts binary, strings binary, places binary, triggers binary, data binary"
+
+def _strings(data: bytes, first: np.ndarray, strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each string of some phrases starts, and its hash."""
+    at = np.repeat(first - np.cumsum(strings) + strings, strings) + np.arange(strings.sum())
+    return at, range_hash(running_sums(np.frombuffer(data, np.uint8)), at, at + LENGTH)
 
 
 def _contents(asked: DataFrame, buckets: int) -> DataFrame:
-    """The bytes of the phrases to be compared, packed by trigger."""
+    """The bytes of the phrases to be compared, packed by trigger.
+
+    Phrases of a trigger that has many are sent as single strings, packed by their hashes. A string that
+    stands earlier in the same batch is a span already.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = [c.split()[0] for c in _CONTENTS.split(", ")]
         for b in batches:
             parts: dict[int, list] = {}
-            for r in b.to_pylist():
+            single = []
+            # In the order of the corpus; rows stored twice are one document.
+            for r in sorted({r["node"]: r for r in b.to_pylist()}.values(), key=lambda r: (r["first_doc"], r["node"])):
                 data = r["text"].encode("utf-8", "surrogatepass")
-                first, strings = np.frombuffer(r["firsts"], np.int32), np.frombuffer(r["strings"], np.uint8)
-                trigger, place = np.frombuffer(r["triggers"], np.uint64), np.frombuffer(r["places"], np.uint8)
-                for k, f, s, t, p in zip(_bucket_of(trigger, buckets).tolist(), first.tolist(), strings.tolist(), trigger.tolist(), place.tolist()):
-                    parts.setdefault(k, []).append((r["first_doc"], r["node"], f, s, p, t, data[f:f + s + LENGTH - 1]))
-            rows = []
-            for k, x in parts.items():
-                c = list(zip(*x))
+                first, strings, place, trigger, many = (np.frombuffer(r[n], k) for n, k in _KINDS.items())
+                if many.any():
+                    at, h = _strings(data, first[many == 1].astype(np.int64), strings[many == 1].astype(np.int64))
+                    single.append((np.full(len(at), r["first_doc"]), np.full(len(at), r["node"]), at, h))
+                for k, f, s, t, p, m in zip(*(x.tolist() for x in (_bucket_of(trigger, buckets), first, strings)), trigger, place.tolist(), many.tolist()):
+                    if not m:
+                        parts.setdefault(k, []).append((r["first_doc"], r["node"], f, s, p, t, data[f:f + s + LENGTH - 1]))
+            out = []
+            if parts:
                 kinds = (np.int64, np.int64, np.int32, np.uint8, np.uint8, np.uint64)
-                rows.append((k, *[_bytes(np.array(v, t)) for v, t in zip(c, kinds)], b"".join(c[6])))
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int32() if i == 0 else pa.binary()) for i, c in enumerate(zip(*rows))], names=names)
-
-    return asked.select("text", *[c.split()[0] for c in _QUESTIONS.split(", ")]).mapInArrow(run, _CONTENTS)
+                rows = [(k, *[_bytes(np.array(v, t)) for v, t in zip(c, kinds)], b"".join(c[6])) for k, c in ((k, list(zip(*x))) for k, x in parts.items())]
+                out.append(pa.table([pa.array(c, pa.int32() if i == 0 else pa.binary()) for i, c in enumerate(zip(*rows))], names=_names(_CONTENTS)[:-1]))
+            if single:
+                doc, node, at, h = (np.concatenate(c) for c in zip(*single))
+                again = np.ones(len(h), bool)
+                again[np.unique(h, return_index=True)[1]] = False
+                out.append(_spans(node[again], at[again], at[again] + LENGTH, buckets))
+                doc, node, at, h = (c[~again] for c in (doc, node, at, h))
+                out.append(_packed(_bucket_of(h, buckets), buckets, {
+                    "docs": doc, "nodes": node, "firsts": at.astype(np.int32), "strings": np.ones(len(h), np.uint8),
+                    "places": np.zeros(len(h), np.uint8), "triggers": h}))
+            if out:
+                yield from _rows(_CONTENTS, *out).to_batches()
+
+    return asked.select("text", *_names(_QUESTIONS)).mapInArrow(run, _CONTENTS)
 
 
 def _compared(buckets: int):
-    """For distinct phrases of one range of triggers: the strings that also start earlier in the corpus."""
+    """For distinct phrases of one range of triggers, and single strings: the strings that also start earlier in the corpus."""
     def run(table: pa.Table) -> pa.Table:
+        spans, table = _settled(table)
+        alone = pc.is_null(table["data"])
+        whole, alone = table.filter(pc.invert(alone)), table.filter(alone)
+        table = pa.concat_tables([whole, alone])
         doc, node = _joined(table, "docs", np.int64), _joined(table, "nodes", np.int64)
         first, strings = _joined(table, "firsts", np.int32).astype(np.int64), _joined(table, "strings", np.uint8).astype(np.int64)
         place, trigger = _joined(table, "places", np.uint8).astype(np.int64), _joined(table, "triggers", np.uint64)
-        sums = running_sums(_joined(table, "data", np.uint8))
-        begin = np.cumsum(strings + LENGTH - 1) - (strings + LENGTH - 1)
         of = np.repeat(np.arange(len(strings)), strings)
         k = np.arange(len(of)) - np.repeat(np.cumsum(strings) - strings, strings)
-        at = begin[of] + k
-        h = mixed(range_hash(sums, at, at + LENGTH) + trigger[of] * _MIX + (place[of] - k).astype(np.uint64))
+        # Strings of whole phrases come first and are hashed here; a single one has its hash as its trigger.
+        sums = running_sums(_joined(whole, "data", np.uint8))
+        begin = np.cumsum(strings + LENGTH - 1) - (strings + LENGTH - 1)
+        inside = len(of) - len(_joined(alone, "strings", np.uint8))
+        at = (begin[of] + k)[:inside]
+        h = trigger[of]
+        h[:inside] = mixed(range_hash(sums, at, at + LENGTH) + h[:inside] * _MIX + (place[of] - k)[:inside].astype(np.uint64))
         by = np.lexsort((first, node, doc))
         rank = np.empty(len(strings), np.int64)  # place in the corpus; rows stored twice have the same
-        rank[by] = np.cumsum(np.concatenate([[True], (node[by][1:] != node[by][:-1]) | (first[by][1:] != first[by][:-1])]))
+        rank[by] = np.cumsum(_starts(node[by], first[by]))
         order = np.lexsort((rank[of], h))
-        start = np.flatnonzero(np.concatenate([[True], h[order][1:] != h[order][:-1]]))
+        start = np.flatnonzero(_starts(h[order]))
         again = np.zeros(len(of), bool)
         again[order] = rank[of][order] > np.repeat(rank[of][order][start], np.diff(np.append(start, len(of))))
         p, a = of[again], (first[of] + k)[again]
-        # Neighbouring strings make one span.
-        joined = np.concatenate([[False], (p[1:] == p[:-1]) & (a[1:] == a[:-1] + 1)]) if len(p) else np.zeros(0, bool)
-        starts = np.flatnonzero(~joined)
-        ends = np.append(starts[1:], len(p))[:len(starts)] - 1
-        t = _packed(_bucket_of(node[p[starts]], buckets), buckets, {"nodes": node[p[starts]], "begins": a[starts].astype(np.int32),
-                                                                     "ends": (a[ends] + LENGTH).astype(np.int32)})
-        return t if t is not None else pa.table({c.split()[0]: pa.array([], pa.int32() if c.endswith("int") else pa.binary()) for c in _SPANS.split(", ")})
+        return _rows(_SPANS, spans, _spans(node[p], a, a + LENGTH, buckets))
 
     return run
 
@@ -218,10 +284,10 @@ def _compared(buckets: int):
 def _merged(table: pa.Table) -> pa.Table:
     """All repeated spans of each document, merged where they touch."""
     node = _joined(table, "nodes", np.int64)
-    begin, end = _joined(table, "begins", np.int32), _joined(table, "ends", np.int32)
+    begin, end = _joined(table, "firsts", np.int32), _joined(table, "ends", np.int32)
     order = np.lexsort((begin, node))
     node, begin, end = node[order], begin[order], end[order]
-    cuts = np.flatnonzero(np.concatenate([[True], node[1:] != node[:-1]]))
+    cuts = np.flatnonzero(_starts(node))
     rows = []
     for a, z in zip(cuts, np.append(cuts[1:], len(node))):
         reach = np.maximum.accumulate(end[a:z])
@@ -246,18 +312,10 @@ def remove_repeats(docs: DataFrame, keep_text: bool = True) -> DataFrame:
     buckets = max(_LEAST_BUCKETS, math.ceil(total / _BUCKET_BYTES))
     found = store(_parse(d, buckets).groupBy("bucket").applyInArrow(_sorted_phrases(buckets), _FOUND), "phrases")
 
-    asked = found.where("compare = 1").groupBy("bucket").applyInArrow(_questions, _QUESTIONS)
+    asked = found.where("ends is null").groupBy("bucket").applyInArrow(_questions, _QUESTIONS)
     compared = _contents(d.join(asked, "node"), buckets).groupBy("bucket").applyInArrow(_compared(buckets), _SPANS)
 
-    def whole_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            for r in b.to_pylist():
-                first = np.frombuffer(r["firsts"], np.int32)
-                end = first + np.frombuffer(r["strings"], np.uint8) + np.int32(LENGTH - 1)
-                yield pa.RecordBatch.from_arrays([pa.array([r["bucket"]], pa.int32()), *[pa.array([x], pa.binary()) for x in (r["nodes"], _bytes(first), _bytes(end.astype(np.int32)))]],
-                                                 names=["bucket", "nodes", "begins", "ends"])
-
-    repeats = found.where("compare = 0").select("bucket", "nodes", "firsts", "strings").mapInArrow(whole_phrases, _SPANS)
+    repeats = found.where("ends is not null").select(*_names(_SPANS))
     spans = store(repeats.unionByName(compared).groupBy("bucket").applyInArrow(_merged, "node long, spans binary"), "repeated-spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

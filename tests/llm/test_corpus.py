@@ -103,6 +103,16 @@ def test_repeated_strings(docs, rows):
     assert got == expected
 
 
+def test_passage_between_many_different_texts(spark):
+    """More documents than are compared in one task share a passage; each has its own text around it."""
+    rng = random.Random(3)
+    text = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    passage = text(260)
+    texts = [(i, text(rng.randint(0, 120)) + passage[rng.randint(0, 3):] + text(rng.randint(0, 120))) for i in range(repeated_text._MANY + 300)]
+    texts += texts[7:9]
+    test_repeated_strings(spark.createDataFrame(texts, "doc_id long, text string").repartition(5), texts)
+
+
 def test_quality_counts(docs, rows):
     got = collections.Counter(tuple(r)[:7] for r in quality_rules.judge(docs).collect())
     expected = collections.Counter()
