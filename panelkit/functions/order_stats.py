@@ -2,15 +2,13 @@
 
 A window ordered over a whole group (every economy, or every economy of a year) runs in a
 single task. Here ties are first collapsed to one row per distinct value with its count (a
-partially aggregated shuffle), the distinct values are cut into value buckets at approximate
-quantiles, and each bucket's rows are counted. A row's position is then the total count of
-the buckets below it plus a window inside its own bucket. Equal values always land in the
-same bucket and are one row there, so a hot value cannot overload a bucket, and the result
-is exact.
-
-Sums of doubles and quantile sketches can differ between two evaluations, because rows arrive in
-another order. The values to be ranked and the bucket bounds are therefore stored once, and every
-later step reads the stored rows.
+partially aggregated shuffle). The distinct values are then range-partitioned by group and value,
+and each range's rows are counted. A row's position is the total count of the group's lower ranges
+plus a window inside its own range. Equal values are one row, so a hot value cannot overload a
+range, and the result is exact.
+
+Sums of doubles can differ between two evaluations, because rows arrive in another order, and so can
+the sampled ends of the ranges. Both are therefore stored once, and every later step reads the stored rows.
 """
 
 from __future__ import annotations
@@ -21,11 +19,6 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from panelkit.session import scratch_dir
 
-BUCKETS = 32  # at least; more for more distinct values
-VALUES_PER_BUCKET = 100_000
-# Sketch accuracy for the bucket bounds; it only balances buckets, results stay exact.
-BOUNDS_ACCURACY = 1000
-
 
 def _stored(df: DataFrame) -> DataFrame:
     path = scratch_dir(df.sparkSession, "ranked-values")
@@ -33,55 +26,45 @@ def _stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _bounds_expr(key: str, buckets: int):
-    probs = [i / buckets for i in range(1, buckets)]
-    return F.percentile_approx(key, probs, BOUNDS_ACCURACY)
+def _ranged(tally: DataFrame, by: list[str], key: str, ranges: int | None) -> DataFrame:
+    """The rows, stored, with `_range`: the number of their range in the order of group and key.
 
-
-def _bucketed(tally: DataFrame, by: list[str], key: str, buckets: int) -> DataFrame:
-    """Add `_bucket`, the number of bucket bounds of the row's group below its key."""
-    buckets = max(buckets, tally.count() // VALUES_PER_BUCKET)
-    if by:
-        bounds = _stored(tally.groupBy(*by).agg(_bounds_expr(key, buckets).alias("_bounds")))
-        t = tally.join(bounds, by)
-    else:
-        # One group: the bucket bounds are a short list, bounded by `buckets`.
-        row = tally.agg(_bounds_expr(key, buckets).alias("b")).first()
-        cuts = [v for v in (row.b or []) if v is not None] if row else []
-        arr = F.array(*[F.lit(v) for v in cuts]) if cuts else F.array().cast("array<double>")
-        t = tally.withColumn("_bounds", arr)
-    return t.withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < F.col(key)))).drop("_bounds")
+    Without a number of ranges, the session's shuffle partitions and adaptive execution fit it to the data.
+    """
+    order = [*by, key]
+    t = tally.repartitionByRange(ranges, *order) if ranges else tally.repartitionByRange(*order)
+    return _stored(t.withColumn("_range", F.spark_partition_id()))
 
 
-def _bucket_offsets(t: DataFrame, by: list[str], weight: str) -> DataFrame:
-    """Per (group, bucket): `_offset` (weight of lower buckets), `_bw` and `_total`.
+def _range_offsets(t: DataFrame, by: list[str], weight: str) -> DataFrame:
+    """Per (group, range): `_offset` (weight of the group's lower ranges), `_bw` and `_total`.
 
-    At most `buckets` rows per group, so the windows here are small.
+    One row per group and range, so the windows here are small.
     """
-    per = t.groupBy(*by, "_bucket").agg(F.sum(weight).alias("_bw"))
-    below = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    per = t.groupBy(*by, "_range").agg(F.sum(weight).alias("_bw"))
+    below = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     return per.withColumns({"_offset": F.coalesce(F.sum("_bw").over(below), F.lit(0)),
                             "_total": F.sum("_bw").over(Window.partitionBy(*by))})
 
 
 def rows_before(tally: DataFrame, by: Sequence[str], key: str, weight: str,
-                buckets: int = BUCKETS) -> DataFrame:
+                buckets: int | None = None) -> DataFrame:
     """Add `_before` (total weight of smaller keys in the group) and `_total` (the group's weight).
 
     `tally` must hold one row per distinct (by, key) with NULL-free keys.
     """
     by = list(by)
-    t = _bucketed(tally, by, key, buckets)
-    per = _bucket_offsets(t, by, weight)
-    inside = Window.partitionBy(*by, "_bucket").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+    t = _ranged(tally, by, key, buckets)
+    per = _range_offsets(t, by, weight)
+    inside = Window.partitionBy(*by, "_range").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
     t = t.withColumn("_local", F.coalesce(F.sum(weight).over(inside), F.lit(0)))
-    return (t.join(per.drop("_bw"), [*by, "_bucket"])
+    return (t.join(per.drop("_bw"), [*by, "_range"])
              .withColumn("_before", F.col("_local") + F.col("_offset"))
-             .drop("_local", "_offset", "_bucket"))
+             .drop("_local", "_offset", "_range"))
 
 
 def competition_ranks(df: DataFrame, value: str, by: Sequence[str] = (), desc: str | None = "rank",
-                      asc: str | None = None, buckets: int = BUCKETS) -> DataFrame:
+                      asc: str | None = None, buckets: int | None = None) -> DataFrame:
     """Add SQL rank() in descending order (`desc`) and/or ascending order (`asc`) of `value`.
 
     Both come from one pass: with `before` rows smaller, `n` equal and `total` in the group, the
@@ -101,7 +84,7 @@ def competition_ranks(df: DataFrame, value: str, by: Sequence[str] = (), desc: s
 
 
 def competition_rank(df: DataFrame, value: str, by: Sequence[str] = (), ascending: bool = False,
-                     name: str = "rank", buckets: int = BUCKETS) -> DataFrame:
+                     name: str = "rank", buckets: int | None = None) -> DataFrame:
     """Add `name`: 1 plus the number of rows of the same `by` group with a strictly better value.
 
     Ties share a rank, as SQL rank() does. Rows with a NULL value must be removed first.
@@ -112,28 +95,28 @@ def competition_rank(df: DataFrame, value: str, by: Sequence[str] = (), ascendin
 
 
 def exact_median(df: DataFrame, value: str, by: Sequence[str], name: str = "median",
-                 buckets: int = BUCKETS) -> DataFrame:
+                 buckets: int | None = None) -> DataFrame:
     """Median of `value` per `by` group; for an even count the mean of the two middle values.
 
-    Only the one or two buckets holding the middle ranks of each group are windowed. Returns one
+    Only the one or two ranges holding the middle ranks of each group are windowed. Returns one
     row per group with at least one non-NULL value.
     """
     by = list(by)
     if not by:
         raise ValueError("exact_median needs at least one grouping column")
-    tally = _stored(df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n")))
-    t = _bucketed(tally, by, value, buckets)
-    per = _bucket_offsets(t, by, "_n")
+    tally = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
+    t = _ranged(tally, by, value, buckets)
+    per = _range_offsets(t, by, "_n")
     lo = F.floor((F.col("_total") + 1) / 2)
     hi = F.floor(F.col("_total") / 2) + 1
 
     def holds(r):
         return (F.col("_offset") < r) & (r <= F.col("_offset") + F.col("_bw"))
 
-    targets = per.where(holds(lo) | holds(hi)).select(*by, "_bucket", "_offset",
+    targets = per.where(holds(lo) | holds(hi)).select(*by, "_range", "_offset",
                                                       lo.alias("_lo"), hi.alias("_hi"))
-    inside = Window.partitionBy(*by, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    c = t.join(targets, [*by, "_bucket"]).withColumn(
+    inside = Window.partitionBy(*by, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    c = t.join(targets, [*by, "_range"]).withColumn(
         "_before", F.col("_offset") + F.coalesce(F.sum("_n").over(inside), F.lit(0)))
 
     def hit(r):

@@ -4,7 +4,7 @@ The published table uses 0 as filler for missing values, so every operator reads
 through `measure_value`, which turns NULL and filler zeros into NULL (0 stays a real value in
 the growth and inflation rates). Per-economy work is hash-partitioned by the economy code
 once, so the de-duplication and every later per-economy window share one shuffle; rankings
-over all economies use the bucketed ranking of `order_stats`, never a single-task window.
+over all economies use the range-partitioned ranking of `order_stats`, never a single-task window.
 """
 
 from __future__ import annotations
