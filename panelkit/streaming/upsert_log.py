@@ -16,6 +16,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+# Keys whose latest batch one task looks up.
+KEYS_PER_TASK = 250_000
+
 
 class UpsertLog:
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType,
@@ -88,6 +91,8 @@ class UpsertLog:
 
     def _current(self, upto: int | None = None) -> tuple[DataFrame, DataFrame]:
         keys, rows = self._parts(upto)
+        # Few keys repeat, so combining them per split would hold most of them; they are dealt to small tasks first.
+        keys = keys.repartition(keys.count() // KEYS_PER_TASK + 1, *self.keys)
         latest = keys.groupBy(*self.keys).agg(F.max("batch_id").alias("batch_id"))
         return latest, rows.join(latest, [*self.keys, "batch_id"], "left_semi")
 
